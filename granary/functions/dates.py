@@ -17,13 +17,13 @@ def parse_feed_date(text: Column) -> Column:
     """The calendar date of feed text, NULL for other separators, empty text,
     impossible dates or NULL."""
     return F.when(text.rlike(FEED_DATE_PATTERN),
-                  F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")))
+                  F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
 
 
 def parse_iso_date(text: Column) -> Column:
     """A plain yyyy-mm-dd date, NULL when absent or invalid."""
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(text, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def utc_midnight(date: Column) -> Column:
