@@ -61,13 +61,17 @@ def clean_orders(df: DataFrame, days: list[dt.date] | None = None,
     Rows are range-partitioned on (order_date, order_id) before the
     deduplication, which that partitioning already satisfies: one shuffle
     serves both the deduplication and a date-partitioned write with few
-    files per date, and a busy day is still split across many tasks.
+    files per date, and a busy day is still split across many tasks.  The
+    partition count is stated (``spark.sql.shuffle.partitions``) so that
+    adaptive coalescing cannot fold a date-partitioned write into one task.
     """
     if days is not None:
         df = df.where(F.col("order_date").isin(days))
     # The range shuffle samples its input in a separate job, so input rows
     # are counted after the shuffle to be counted once.
-    spread = df.select(*ORDER_LINES.source_columns).repartitionByRange("order_date", "order_id")
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = (df.select(*ORDER_LINES.source_columns)
+              .repartitionByRange(parts, "order_date", "order_id"))
     if read_rows is not None:
         spread = spread.observe(read_rows, F.count(F.lit(1)).alias("rows"))
     required = spread.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull()
