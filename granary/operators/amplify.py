@@ -22,5 +22,5 @@ def amplify(df: DataFrame, key: str, rounds: int) -> DataFrame:
     cols = [c for c in df.columns]
     exploded = df.select(*cols, copy)
     return exploded.select(*[
-        F.shiftleft(F.col(c), F.bit_count("_copy")).alias(c) if c == key else F.col(c)
+        F.expr(f"shiftleft(`{c}`, bit_count(_copy))").alias(c) if c == key else F.col(c)
         for c in cols])
