@@ -65,9 +65,12 @@ class LayoutExperiment:
     seconds: dict[tuple[str, str], float] = field(default_factory=dict)
 
 
-def grouped_counts(df: DataFrame, key: str) -> DataFrame:
+def grouped_counts(df: DataFrame, key: str, as_text: bool = False) -> DataFrame:
+    """Rows per value of ``key``; ``as_text`` writes the value as text so
+    counts of keys of different types can share one column."""
+    value = F.col("key_value").cast("string") if as_text else F.col("key_value")
     return (df.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(key).alias("grouped_by"), "key_value", "rows"))
+            .select(F.lit(key).alias("grouped_by"), value.alias("key_value"), "rows"))
 
 
 def run_layout_experiment(df: DataFrame, root: str, keys: tuple[str, ...] = LAYOUT_KEYS,
@@ -80,6 +83,7 @@ def run_layout_experiment(df: DataFrame, root: str, keys: tuple[str, ...] = LAYO
     key, whose plan has no exchange.
     """
     spark = df.sparkSession
+    as_text = len({df.schema[k].dataType for k in keys}) > 1
     exp = LayoutExperiment()
     plain = _table_name("order_lines_plain")
     df.write.mode("overwrite").format("parquet").option("path", f"{root}/plain").saveAsTable(plain)
@@ -94,7 +98,7 @@ def run_layout_experiment(df: DataFrame, root: str, keys: tuple[str, ...] = LAYO
             grouped_counts(spark.table(name), key).write.format("noop").mode("overwrite").save()
             exp.seconds[(layout, key)] = time.perf_counter() - start
     tagged = reduce(DataFrame.unionByName, [
-        grouped_counts(spark.table(name), key).withColumn("_layout", F.lit(layout))
+        grouped_counts(spark.table(name), key, as_text).withColumn("_layout", F.lit(layout))
         for layout, name in exp.tables.items() for key in keys])
     disagreements = (tagged.groupBy("grouped_by", "key_value")
                      .agg(F.min("rows").alias("lo"), F.max("rows").alias("hi"),
@@ -103,7 +107,7 @@ def run_layout_experiment(df: DataFrame, root: str, keys: tuple[str, ...] = LAYO
     if disagreements.limit(1).count():
         raise AssertionError("layouts disagree on grouped counts")
     result = reduce(DataFrame.unionByName,
-                    [grouped_counts(spark.table(exp.tables[key]), key) for key in keys])
+                    [grouped_counts(spark.table(exp.tables[key]), key, as_text) for key in keys])
     return exp, result
 
 
