@@ -64,6 +64,17 @@ def to_fact(silver: DataFrame) -> DataFrame:
     return silver.withColumn("rate", F.col("rate").try_cast("decimal(16,6)"))
 
 
+def rate_gaps_frame(responses: DataFrame) -> DataFrame:
+    """Requested (date, currency) pairs over every dated request that gave no
+    valid rate: all answers failed, were stale, or lacked the code."""
+    dated = responses.where(F.col("request_date").isNotNull())
+    requested = dated.select(F.col("request_date").alias("rate_date"),
+                             F.col("symbol").alias("currency")).distinct()
+    parsed, _ = parse_bodies(dated)
+    got = valid_rates(parsed).select("rate_date", "currency")
+    return requested.join(got, ["rate_date", "currency"], "left_anti")
+
+
 def missing_currencies(responses: DataFrame, silver: DataFrame, days: list[dt.date]) -> list[tuple]:
     """Requested (date, symbol) pairs that produced no rate; bounded by the
     number of requested currencies per day."""
@@ -168,6 +179,11 @@ def rate_archive_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return rate_archive(_responses(spark, source_dir))
 
 
+def rate_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requested currencies per day that produced no rate."""
+    return rate_gaps_frame(_responses(spark, source_dir))
+
+
 def currency_symbol_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the symbols lookup table and read it back."""
     lake = Lake(spark, new_lake(spark, "rates"))
@@ -218,6 +234,12 @@ SELECT response_id, request_date, symbol, status, success,
        json_transform(j, '{{"rates": "MAP(VARCHAR, DOUBLE)"}}').rates AS rates
 FROM ({RATE_PARSED_SQL}) p
 """
+RATE_GAPS_SQL = f"""
+SELECT DISTINCT request_date AS rate_date, symbol AS currency FROM rate_responses
+WHERE request_date IS NOT NULL
+EXCEPT
+SELECT rate_date, currency FROM ({RATE_ROWS_SQL}) r
+"""
 CURRENCY_SYMBOL_LOOKUP_SQL = """
 WITH valid AS (
   SELECT fetched_at, j FROM (

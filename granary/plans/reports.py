@@ -78,6 +78,17 @@ def product_days_by_department_month(fact: DataFrame, products: DataFrame) -> Da
             .agg(F.sum("days").cast("bigint").alias("product_days")))
 
 
+def units_by_store_area_month(fact: DataFrame, stores: DataFrame) -> DataFrame:
+    """Units per calendar year, month, store type and store area; units are
+    summed per store and month before the store dimension is joined."""
+    monthly = (fact.groupBy("store_id", F.year("order_date").alias("year"),
+                            F.month("order_date").alias("month"))
+               .agg(F.sum("quantity").alias("units")))
+    joined = monthly.join(stores, on="store_id", how="left")
+    return (joined.groupBy("year", "month", "store_type_name", "location_area_name")
+            .agg(F.sum("units").cast("bigint").alias("units")))
+
+
 def top_products(fact: DataFrame, k: int = 10) -> DataFrame:
     """Products whose unit totals are among the k highest totals, ties kept."""
     totals = (fact.where(F.col("product_id").isNotNull())
@@ -98,6 +109,14 @@ def department_units_by_month(spark: SparkSession, source_dir: str) -> DataFrame
     return units_by_department_month(retail.read_fact_order(lake), lake.read("gold", "dim_product"))
 
 
+def store_units_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold per store type and area per month, to check how the mart
+    covers the store network (fact rows of unknown stores count under NULL
+    names)."""
+    mart = mart_frames(retail.read_sources(spark, source_dir))
+    return units_by_store_area_month(mart.fact_order, mart.dim_store)
+
+
 def top_products_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
     mart = mart_frames(retail.read_sources(spark, source_dir))
     return top_products(mart.fact_order, 10)
@@ -168,6 +187,12 @@ SELECT CAST(year(f.order_date) AS INTEGER) AS year, CAST(month(f.order_date) AS
 FROM ({retail.FACT_ORDER_SQL}) f LEFT JOIN ({retail.DIM_PRODUCT_SQL}) p ON f.product_id = p.product_id
 GROUP BY 1, 2, 3
 """
+STORE_UNITS_BY_AREA_SQL = f"""
+SELECT CAST(year(f.order_date) AS INTEGER) AS year, CAST(month(f.order_date) AS INTEGER) AS month,
+       s.store_type_name, s.location_area_name, CAST(sum(f.quantity) AS BIGINT) AS units
+FROM ({retail.FACT_ORDER_SQL}) f LEFT JOIN ({retail.DIM_STORE_SQL}) s ON f.store_id = s.store_id
+GROUP BY 1, 2, 3, 4
+"""
 TOP_PRODUCTS_BY_UNITS_SQL = f"""
 WITH totals AS (
   SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units

@@ -50,6 +50,8 @@ CASES = [
     (reports.clients_with_orders, reports.CLIENTS_WITH_ORDERS_SQL),
     (reports.quantity_square_plus_one, reports.QUANTITY_SQUARE_PLUS_ONE_SQL),
     (reports.quantity_square_plus_one_columns, reports.QUANTITY_SQUARE_PLUS_ONE_SQL),
+    (reports.store_units_by_area, reports.STORE_UNITS_BY_AREA_SQL),
+    (rates.rate_gaps, rates.RATE_GAPS_SQL),
     (checks.table_row_counts, checks.TABLE_ROW_COUNTS_SQL),
     (checks.order_column_profile, checks.COLUMN_PROFILE_SQL),
     (checks.mart_key_check, checks.KEY_CHECK_SQL),
