@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.dates import as_date, calendar_columns, day_before
 from granary.operators.conform import conform
-from granary.session import new_lake
+from granary.session import new_lake, run_concurrently
 from granary.sources.files import read_source
 from granary.sources.lake import Lake
 from granary.specs import (AISLES, DEPARTMENTS, LOCATION_AREAS, ORDER_LINES, PRODUCTS,
@@ -160,22 +160,24 @@ def _clean_snapshot(lake: Lake, report: LoadReport, spec: TableSpec, raw: DataFr
 
 
 def _rebuild_dimensions(lake: Lake, report: LoadReport) -> None:
+    """Rebuild the four dimensions from silver, as concurrent jobs."""
     clients = lake.read("silver", "clients")
     areas = lake.read("silver", "location_areas")
-    lake.replace(dim_client(clients, areas), "gold", "dim_client")
-    lake.replace(dim_product(lake.read("silver", "products"), lake.read("silver", "departments"),
-                             lake.read("silver", "aisles")), "gold", "dim_product")
-    lake.replace(dim_store(lake.read("silver", "stores"), lake.read("silver", "store_types"),
-                           areas), "gold", "dim_store")
+    run_concurrently([
+        lambda: lake.replace(dim_client(clients, areas), "gold", "dim_client"),
+        lambda: lake.replace(dim_product(lake.read("silver", "products"),
+                                         lake.read("silver", "departments"),
+                                         lake.read("silver", "aisles")), "gold", "dim_product"),
+        lambda: lake.replace(dim_store(lake.read("silver", "stores"),
+                                       lake.read("silver", "store_types"), areas),
+                             "gold", "dim_store"),
+        lambda: lake.replace(dim_date(read_silver_orders(lake)), "gold", "dim_date"),
+    ])
     repeated = (lake.read("gold", "dim_client").groupBy("client_id").count()
                 .where(F.col("count") > 1).count())
     report.notes["dim_client_repeated_ids"] = repeated
 
 
-def _rebuild_dim_date(lake: Lake) -> None:
-    lake.replace(dim_date(read_silver_orders(lake)), "gold", "dim_date")
-
-
 def read_silver_orders(lake: Lake) -> DataFrame:
     return (lake.spark.read.schema(FACT_ORDER_SCHEMA).parquet(lake.path("silver", "orders"))
             .select(*FACT_ORDER_COLUMNS))
@@ -187,9 +189,16 @@ def read_fact_order(lake: Lake) -> DataFrame:
 
 
 def land_snapshots(lake: Lake, sources: Mapping[str, DataFrame], ds: dt.date) -> None:
-    """Land every lookup and master table in full under ``ds``."""
-    for spec in SNAPSHOT_SPECS:
-        lake.land(sources[spec.name].select(*spec.source_columns), spec.name, ds)
+    """Land every lookup and master table in full under ``ds`` (concurrent
+    jobs, one per table)."""
+    run_concurrently([
+        (lambda spec=spec: lake.land(sources[spec.name].select(*spec.source_columns), spec.name, ds))
+        for spec in SNAPSHOT_SPECS])
+
+
+def _clean_snapshots(lake: Lake, report: LoadReport, raw: Mapping[str, DataFrame]) -> None:
+    run_concurrently([(lambda spec=spec: _clean_snapshot(lake, report, spec, raw[spec.name]))
+                      for spec in SNAPSHOT_SPECS])
 
 
 def land_order_day(lake: Lake, orders: DataFrame, ds: dt.date) -> None:
@@ -206,10 +215,9 @@ def load_retail_day(sources: Mapping[str, DataFrame], lake: Lake, ds: dt.date) -
     ds = as_date(ds)
     day = day_before(ds)
     report = LoadReport(ds=ds)
-    land_snapshots(lake, sources, ds)
-    land_order_day(lake, sources[ORDER_LINES.name], ds)
-    for spec in SNAPSHOT_SPECS:
-        _clean_snapshot(lake, report, spec, lake.read_landing(spec, ds))
+    run_concurrently([lambda: land_snapshots(lake, sources, ds),
+                      lambda: land_order_day(lake, sources[ORDER_LINES.name], ds)])
+    _clean_snapshots(lake, report, {spec.name: lake.read_landing(spec, ds) for spec in SNAPSHOT_SPECS})
 
     read = Observation("orders_read")
     cleaned, written = _observed(clean_orders(lake.read_landing(ORDER_LINES, ds), read_rows=read),
@@ -220,7 +228,6 @@ def load_retail_day(sources: Mapping[str, DataFrame], lake: Lake, ds: dt.date) -
     day_orders = read_silver_orders(lake).where(F.col("order_date") == F.lit(day))
     lake.replace_days(fact_order(day_orders), "gold", "fact_order", "order_date", [day])
     _rebuild_dimensions(lake, report)
-    _rebuild_dim_date(lake)
     return report
 
 
@@ -228,8 +235,7 @@ def rebuild_retail(sources: Mapping[str, DataFrame], lake: Lake) -> LoadReport:
     """Rebuild silver, the dimensions, the calendar and ``fact_order`` from
     every source order date, replacing earlier contents."""
     report = LoadReport()
-    for spec in SNAPSHOT_SPECS:
-        _clean_snapshot(lake, report, spec, sources[spec.name])
+    _clean_snapshots(lake, report, sources)
     read = Observation("orders_read")
     cleaned, written = _observed(clean_orders(sources[ORDER_LINES.name], read_rows=read),
                                  "orders_written")
@@ -238,7 +244,6 @@ def rebuild_retail(sources: Mapping[str, DataFrame], lake: Lake) -> LoadReport:
     lake.replace(fact_order(read_silver_orders(lake)), "gold", "fact_order",
                  partition_by="order_date")
     _rebuild_dimensions(lake, report)
-    _rebuild_dim_date(lake)
     return report
 
 

@@ -9,6 +9,8 @@ an explicit lake path to any job.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +62,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(spark) + "/granary-checkpoints")
+
+
+def run_concurrently(tasks: list[Callable[[], object]], max_workers: int = 8) -> list[object]:
+    """Submit independent Spark actions from several threads so their jobs
+    share the cluster instead of queueing one after another; the first
+    failure is raised after all tasks finish."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    return [f.result() for f in futures]
