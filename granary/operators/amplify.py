@@ -4,7 +4,9 @@ Each round appends a copy of every current row with the key doubled.  After
 r rounds a source row appears C(r, j) times with key * 2**j, for j = 0..r.
 That closed form is produced directly: every row is exploded into 2**r
 copies numbered i, and copy i takes key << popcount(i).  It is a generator,
-not a join, so it runs where the row is read and needs no shuffle.
+not a join.  So that no task writes 2**r times its input split, the input
+is first spread over proportionally more tasks (a shuffle of the input
+only, never of the copies).
 """
 
 from __future__ import annotations
@@ -13,11 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_ROUNDS = 20
+# Each task writes at most this many times its share of the input.
+COPIES_PER_TASK = 16
 
 
-def amplify(df: DataFrame, key: str, rounds: int) -> DataFrame:
+def amplify(df: DataFrame, key: str, rounds: int, spread: bool = True) -> DataFrame:
     if not 0 <= rounds <= MAX_ROUNDS:
         raise ValueError(f"rounds must be within 0..{MAX_ROUNDS}")
+    if spread and 2 ** rounds > COPIES_PER_TASK:
+        base = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+        df = df.repartition(base * (2 ** rounds // COPIES_PER_TASK))
     copy = F.explode(F.sequence(F.lit(0), F.lit(2 ** rounds - 1))).alias("_copy")
     cols = [c for c in df.columns]
     exploded = df.select(*cols, copy)

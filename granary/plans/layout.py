@@ -25,9 +25,15 @@ LAYOUT_KEYS = ("order_id", "client_id", "store_id")
 
 
 def distribute(df: DataFrame, table: str, keys: list[str], buckets: int, path: str,
-               codec: str = "zstd") -> DataFrame:
+               codec: str = "zstd", files_per_bucket: int = 1) -> DataFrame:
     """Store ``df`` as catalog table ``table`` at ``path``, hashed on ``keys``
-    into ``buckets`` buckets and compressed; returns the stored table."""
+    into ``buckets`` buckets and compressed; returns the stored table.
+
+    Rows are first hash-partitioned on the keys into a multiple of the bucket
+    count, which sends each task the rows of one bucket: the table gets
+    ``buckets * files_per_bucket`` files instead of one file per task and
+    bucket."""
+    df = df.repartition(buckets * files_per_bucket, *keys)
     (df.write.mode("overwrite").format("parquet")
        .bucketBy(buckets, *keys).option("compression", codec).option("path", path)
        .saveAsTable(table))
