@@ -195,6 +195,36 @@ def cast_rows_per_surname(t: FilmTables) -> DataFrame:
     return counted.orderBy(F.desc("cast_rows"), F.asc_nulls_first("last_name"))
 
 
+@dataclass
+class CastExploration:
+    """Views of a flat cast table (first_name, last_name, title, release_year,
+    replacement_cost, language_id) used to explore it."""
+    cast_of_title: DataFrame
+    costly_rows: DataFrame
+    release_years: DataFrame
+    surnames: DataFrame
+    rows_per_surname: DataFrame
+    with_language: DataFrame
+
+
+def explore_cast(flat_cast: DataFrame, languages: DataFrame, title: str,
+                 min_cost: float = 20.0) -> CastExploration:
+    """The cast of one title, rows costing more than ``min_cost``, distinct
+    release years and surnames, rows per surname (largest first), and every
+    row with its language name (left join on language_id)."""
+    return CastExploration(
+        cast_of_title=flat_cast.where(F.col("title") == F.lit(title)),
+        costly_rows=flat_cast.where(F.col("replacement_cost") > F.lit(min_cost)),
+        release_years=flat_cast.select("release_year").distinct(),
+        surnames=flat_cast.select("last_name").distinct(),
+        rows_per_surname=(flat_cast.groupBy("last_name").agg(F.count(F.lit(1)).alias("rows"))
+                          .orderBy(F.desc("rows"), F.asc_nulls_first("last_name"))),
+        with_language=flat_cast.join(
+            languages.select("language_id", F.col("name").alias("language")),
+            on="language_id", how="left"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Writers
 # ---------------------------------------------------------------------------

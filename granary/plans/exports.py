@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.session import new_lake
-from granary.sources.files import (file_view, read_avro, read_delimited, read_json,
-                                   read_source, write_avro, write_delimited, write_json_lines)
+from granary.sources.files import (file_view, read_avro, read_csv_inferred, read_delimited,
+                                   read_json, read_source, write_avro, write_delimited,
+                                   write_json_lines)
 from granary.specs import PRODUCTS, SHOPPERS, STORES
 
 
@@ -50,6 +51,34 @@ def avro_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_avro(spark, path).select(*STORES.source_columns)
 
 
+def convert_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str,
+                       sep: str = ",") -> DataFrame:
+    """Change a delimited-text table into Parquet without cleaning it; names
+    come from the header and types are inferred (an extra pass)."""
+    read_csv_inferred(spark, csv_path, sep).write.mode("overwrite").parquet(parquet_path)
+    return spark.read.parquet(parquet_path)
+
+
+def create_table(spark: SparkSession, name: str, ddl: str, path: str,
+                 partitioned_by: str | None = None) -> DataFrame:
+    """Declare a Parquet table with a fixed schema at ``path`` (if absent)."""
+    part = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet{part} LOCATION '{path}'")
+    return spark.table(name)
+
+
+def truncate_table(spark: SparkSession, name: str) -> None:
+    """Remove every row of a table, keeping its definition.  Tables over an
+    external location refuse TRUNCATE, so zero rows are written over them
+    with INSERT OVERWRITE instead."""
+    empty = spark.createDataFrame([], spark.table(name).schema)
+    empty.write.insertInto(name, overwrite=True)
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def client_batch_view(spark: SparkSession, source_dir: str, view: str = "clients_batch") -> DataFrame:
     """Batch layer of the streaming pair: client id and name as Parquet,
     registered as a SQL view over the written files."""

@@ -83,6 +83,20 @@ def rows_per_month_name(df: DataFrame, date_column: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("order_rows")))
 
 
+def branch(df: DataFrame, predicates: dict[str, Column], level=None) -> dict[str, int]:
+    """Cache one table and count several filtered subsets of it, then free
+    the cache.  A table is cached at one storage level at a time: a second
+    ``persist`` with another level is ignored, so the cache is released
+    before the level changes."""
+    from pyspark import StorageLevel
+
+    cached = df.persist(level or StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {name: cached.where(p).count() for name, p in predicates.items()}
+    finally:
+        cached.unpersist()
+
+
 def column_differences(a: DataFrame, b: DataFrame) -> tuple[list[str], list[str]]:
     """Columns only in ``a`` and columns only in ``b``."""
     return ([c for c in a.columns if c not in b.columns],

@@ -73,3 +73,23 @@ def stockout_events(responses: DataFrame) -> DataFrame:
     elements = F.explode(F.from_json(F.col("body"), STOCKOUT_PAYLOAD_SCHEMA))
     return (responses.select(F.col("request_date").alias("landed_date"), elements.alias("e"))
             .select("landed_date", "e.product_id", "e.date"))
+
+
+def read_rate_archive(spark: SparkSession, root: str) -> DataFrame:
+    """An archive of bare ``{code: rate}`` files laid out as
+    ``<root>/<date or latest>/<code>_<base>.json`` read as one table:
+    request_date (NULL under ``latest``), requested symbol, base, and one row
+    per code and rate in the file.  Each file is read whole; the folder and
+    file names come from the file path."""
+    files = spark.read.text(f"{root.rstrip('/')}/*/*.json", wholetext=True)
+    path = F.col("_metadata.file_path")
+    parts = F.split(path, "/")
+    folder = F.element_at(parts, -2)
+    name = F.element_at(parts, -1)
+    rates = F.from_json(F.col("value"), "map<string,double>")
+    return (files.select(
+                F.when(folder.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+                       F.try_to_date(folder, "yyyy-MM-dd")).alias("request_date"),
+                F.regexp_extract(name, r"^([^_]+)_", 1).alias("symbol"),
+                F.regexp_extract(name, r"_([^_/]+)\.json$", 1).alias("base"),
+                F.explode(rates).alias("code", "rate")))

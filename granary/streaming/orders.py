@@ -74,6 +74,13 @@ def start_parquet_sink(stream: DataFrame, path: str, checkpoint: str,
     return writer.start()
 
 
+def preview_in_memory(stream: DataFrame, name: str, mode: str = "append") -> StreamingQuery:
+    """Expose a stream's output as an in-memory SQL table named ``name``.
+    The rows are held on the driver, so this is for small previews and
+    tests only; production output goes to ``start_parquet_sink``."""
+    return stream.writeStream.format("memory").queryName(name).outputMode(mode).start()
+
+
 def publish_sink(spark: SparkSession, name: str, path: str) -> DataFrame:
     """A SQL view over a Parquet sink; it reads only committed files, so it
     can be queried while the stream runs."""

@@ -128,3 +128,36 @@ def test_nest_and_flatten(spark):
 
 def test_products_spec_matches_source_columns():
     assert PRODUCTS.silver_columns == ["product_id", "product_name", "aisle_id", "department_id"]
+
+
+def test_branch_counts_subsets_of_a_cached_table(spark):
+    from granary.quality.checks import branch
+    df = spark.range(100)
+    assert branch(df, {"small": F.col("id") < 10, "even": F.col("id") % 2 == 0}) == \
+        {"small": 10, "even": 50}
+
+
+def test_memory_preview_of_a_stream(spark, scratch):
+    import os
+    from granary.streaming.orders import preview_in_memory
+    os.makedirs(f"{scratch}/in")
+    spark.createDataFrame([(1,), (2,)], "v int").write.mode("overwrite").json(f"{scratch}/in/a")
+    stream = spark.readStream.schema("v int").json(f"{scratch}/in/*")
+    query = preview_in_memory(stream, "preview_test")
+    query.processAllAvailable()
+    query.stop()
+    assert sorted(r.v for r in spark.table("preview_test").collect()) == [1, 2]
+
+
+def test_explore_cast(spark):
+    from granary.films.reports import explore_cast
+    flat = spark.createDataFrame(
+        [("Ann", "Lee", "T1", 2006, 25.0, 1), ("Bo", "Lee", "T2", 2006, 10.0, 9), ("Cy", None, "T1", 2007, 30.0, 1)],
+        "first_name string, last_name string, title string, release_year int, replacement_cost double, language_id int")
+    langs = spark.createDataFrame([(1, "English")], "language_id int, name string")
+    e = explore_cast(flat, langs, "T1")
+    assert e.cast_of_title.count() == 2 and e.costly_rows.count() == 2
+    assert e.release_years.count() == 2 and e.surnames.count() == 2
+    assert [tuple(r) for r in e.rows_per_surname.collect()] == [("Lee", 2), (None, 1)]
+    assert sorted((r.first_name, r.language) for r in e.with_language.collect()) == \
+        [("Ann", "English"), ("Bo", None), ("Cy", "English")]

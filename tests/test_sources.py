@@ -86,3 +86,38 @@ def test_day_query_pushes_filter_and_projection():
     sql = day_query("orders", ["order_id", "quantity"], "order_date", dt.date(2025, 1, 6))
     assert sql == ("(SELECT order_id, quantity FROM orders WHERE order_date = DATE '2025-01-06') "
                    "day_rows")
+
+
+def test_rate_archive_tree(spark, scratch):
+    # Made-up archive files for the test: bare {code: rate} objects.
+    import os
+    for folder, name, body in [("2021-06-20", "USD_EUR.json", '{"USD": 1.19}'),
+                               ("2021-06-20", "GBP_EUR.json", '{"GBP": 0.86, "XYZ": 2}'),
+                               ("latest", "USD_EUR.json", '{"USD": 1.2}')]:
+        os.makedirs(f"{scratch}/arch/{folder}", exist_ok=True)
+        with open(f"{scratch}/arch/{folder}/{name}", "w") as fh:
+            fh.write(body)
+    from granary.sources.feeds import read_rate_archive
+    got = sorted((tuple(r) for r in read_rate_archive(spark, f"{scratch}/arch").collect()), key=str)
+    assert got == sorted([
+        (dt.date(2021, 6, 20), "USD", "EUR", "USD", 1.19),
+        (dt.date(2021, 6, 20), "GBP", "EUR", "GBP", 0.86),
+        (dt.date(2021, 6, 20), "GBP", "EUR", "XYZ", 2.0),
+        (None, "USD", "EUR", "USD", 1.2)], key=str)
+
+
+def test_convert_and_table_management(spark, scratch):
+    from granary.plans.exports import convert_to_parquet, create_table, drop_table, truncate_table
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    write_delimited(df, f"{scratch}/csv")
+    back = convert_to_parquet(spark, f"{scratch}/csv", f"{scratch}/pq")
+    assert sorted(back.collect()) == sorted(df.collect())
+    table = create_table(spark, "mgmt_test", "id INT, name STRING", f"{scratch}/t")
+    df.write.insertInto("mgmt_test")
+    df.write.insertInto("mgmt_test")
+    assert table.columns == ["id", "name"]
+    assert spark.table("mgmt_test").count() == 4
+    truncate_table(spark, "mgmt_test")
+    assert spark.table("mgmt_test").count() == 0
+    assert spark.table("mgmt_test").columns == ["id", "name"]
+    drop_table(spark, "mgmt_test")
