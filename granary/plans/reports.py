@@ -37,7 +37,7 @@ def mart_frames(sources: dict[str, DataFrame]) -> MartFrames:
     """The gold tables as plans over the source tables (nothing written)."""
     areas = retail.clean(sources["location_areas"], LOCATION_AREAS)
     return MartFrames(
-        fact_order=retail.fact_order(retail.clean_orders(sources["order_lines"])),
+        fact_order=retail.fact_order(retail.clean_orders(sources["order_lines"], for_write=False)),
         dim_client=retail.dim_client(retail.clean(sources["shoppers"], SHOPPERS), areas),
         dim_product=retail.dim_product(retail.clean(sources["products"], PRODUCTS),
                                        retail.clean(sources["departments"], DEPARTMENTS),
@@ -129,7 +129,8 @@ def stockout_days_by_department(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def _ordered_and_stocked(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    orders = retail.fact_order(retail.clean_orders(read_source(spark, source_dir, "order_lines")))
+    orders = retail.fact_order(retail.clean_orders(read_source(spark, source_dir, "order_lines"),
+                                                   for_write=False))
     stocked = stockout_fact_all(read_source(spark, source_dir, "stockout_events"))
     return orders, stocked
 
@@ -151,7 +152,8 @@ def products_ordered_xor_stocked_out(spark: SparkSession, source_dir: str) -> Da
 
 def products_never_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
     products = retail.clean(read_source(spark, source_dir, "products"), PRODUCTS)
-    orders = retail.fact_order(retail.clean_orders(read_source(spark, source_dir, "order_lines")))
+    orders = retail.fact_order(retail.clean_orders(read_source(spark, source_dir, "order_lines"),
+                                                   for_write=False))
     return keys_only_in(products, orders, "product_id")
 
 

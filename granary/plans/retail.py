@@ -53,7 +53,7 @@ def clean(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def clean_orders(df: DataFrame, days: list[dt.date] | None = None,
-                 read_rows: Observation | None = None) -> DataFrame:
+                 read_rows: Observation | None = None, for_write: bool = True) -> DataFrame:
     """Silver orders: required id, date and quantity, the month added, rows
     equal in every column kept once.  ``days`` limits the result to those
     order dates (pushed down to the scan).
@@ -64,14 +64,18 @@ def clean_orders(df: DataFrame, days: list[dt.date] | None = None,
     files per date, and a busy day is still split across many tasks.  The
     partition count is stated (``spark.sql.shuffle.partitions``) so that
     adaptive coalescing cannot fold a date-partitioned write into one task.
+    Plans that are not written (``for_write=False``) deduplicate with a plain
+    hash aggregation instead, which combines copies map-side and needs no
+    sampling pass.
     """
     if days is not None:
         df = df.where(F.col("order_date").isin(days))
     # The range shuffle samples its input in a separate job, so input rows
     # are counted after the shuffle to be counted once.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = (df.select(*ORDER_LINES.source_columns)
-              .repartitionByRange(parts, "order_date", "order_id"))
+    spread = df.select(*ORDER_LINES.source_columns)
+    if for_write:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = spread.repartitionByRange(parts, "order_date", "order_id")
     if read_rows is not None:
         spread = spread.observe(read_rows, F.count(F.lit(1)).alias("rows"))
     required = spread.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull()
