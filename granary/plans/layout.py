@@ -124,7 +124,7 @@ def layout_group_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 # ---------------------------------------------------------------------------
 
 DISTRIBUTE_BY_KEY_SQL = "SELECT * FROM order_lines"

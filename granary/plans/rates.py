@@ -193,7 +193,7 @@ def currency_symbol_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 # ---------------------------------------------------------------------------
 
 RATE_PARSED_SQL = """

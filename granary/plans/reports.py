@@ -180,7 +180,7 @@ def quantity_square_plus_one_columns(spark: SparkSession, source_dir: str) -> Da
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 # ---------------------------------------------------------------------------
 
 DEPARTMENT_UNITS_BY_MONTH_SQL = f"""

@@ -369,7 +369,7 @@ def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, source tables registered under their names)
+# Expected results as DuckDB SQL (source tables registered under their names)
 # ---------------------------------------------------------------------------
 
 SILVER_AISLES_SQL = "SELECT DISTINCT aisle_id, aisle AS aisle_name FROM aisles WHERE aisle IS NOT NULL"

@@ -192,7 +192,7 @@ def stockout_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 # ---------------------------------------------------------------------------
 
 FEED_DATE_SQL = (r"CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}"

@@ -229,7 +229,7 @@ def mart_contract_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# Expected results as DuckDB SQL
 # ---------------------------------------------------------------------------
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(

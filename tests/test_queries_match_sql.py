@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running
+"""Every query with expected-result SQL returns the same rows as DuckDB running
 that SQL over the same Parquet tables, on the small tables and on the odd
 copy with NULLs, repeated rows and repeated keys."""
 
