@@ -1,9 +1,8 @@
 """Data-quality checks that work on any table.
 
-Each check is one aggregation plan: counts, distinct counts and bounds are
-computed together in a single pass, per-key checks group once by the key,
-and row comparisons group a tagged union once instead of joining on every
-column.
+Each check is one aggregation plan: counts, distinct counts and bounds come
+from per-column groupings, per-key checks group once by the key, and row
+comparisons group a tagged union once instead of joining on every column.
 """
 
 from __future__ import annotations
@@ -35,20 +34,26 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, non-NULL values, distinct non-NULL values and the
-    smallest and largest value in the column's own order, as text."""
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count(F.col(c)).alias(f"_n{i}"), F.count_distinct(F.col(c)).alias(f"_d{i}"),
-                 F.min(F.col(c)).cast("string").alias(f"_lo{i}"),
-                 F.max(F.col(c)).cast("string").alias(f"_hi{i}")]
-    one = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("row_count"),
-                              F.col(f"_n{i}").alias("non_null"),
-                              F.col(f"_d{i}").alias("distinct_values"),
-                              F.col(f"_lo{i}").alias("min_value"),
-                              F.col(f"_hi{i}").alias("max_value"))
-                     for i, c in enumerate(df.columns)])
-    return one.select(F.inline(rows))
+    smallest and largest value in the column's own order, as text.
+
+    Each column is grouped on its own and the groups are then summarized.
+    A Parquet scan of one column reads only that column, so the branches
+    together read the table once, and each shuffle carries one column's
+    values combined map-side, where a single multi-distinct aggregation
+    would copy every row once per column."""
+    parts = []
+    for c in df.columns:
+        per_value = df.groupBy(F.col(c).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(per_value.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("n"))), F.lit(0))
+            .cast("bigint").alias("non_null"),
+            F.count("v").alias("distinct_values"),
+            F.min("v").cast("string").alias("min_value"),
+            F.max("v").cast("string").alias("max_value"),
+        ).select(F.lit(c).alias("column_name"), "row_count", "non_null", "distinct_values",
+                 "min_value", "max_value"))
+    return _union(parts)
 
 
 def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:

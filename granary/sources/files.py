@@ -22,6 +22,14 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 NULL_MARKER = "\\N"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (HDFS, object store, local)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One source table stored as ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")

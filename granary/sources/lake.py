@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.sources.files import read_delimited, replace_partitions, write_delimited
+from granary.sources.files import path_exists, read_delimited, replace_partitions, write_delimited
 from granary.specs import TableSpec
 
 INGEST_COLUMN = "ingest_date"
@@ -77,7 +77,4 @@ class Lake:
         return self.spark.read.parquet(self.path(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hconf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        return p.getFileSystem(hconf).exists(p)
+        return path_exists(self.spark, self.path(layer, table))

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from granary.functions.dates import parse_feed_date, utc_midnight
 from granary.session import ensure_checkpoint_dir
+from granary.sources.files import path_exists
 
 EVENT_SCHEMA = "landed_date date, product_id bigint, date string"
 COMPARISONS: dict[str, Callable[[Column, Column], Column]] = {
@@ -69,7 +70,7 @@ def upsert_partitions(updates: DataFrame, path: str, keys: list[str], partition:
     touched = [r[0] for r in changed.select(partition).distinct().collect()]
     if not touched:
         return
-    try:
+    if path_exists(spark, path):
         current = spark.read.schema(changed.schema).parquet(path)
         in_touched = F.col(partition).isin([t for t in touched if t is not None])
         if None in touched:
@@ -78,9 +79,7 @@ def upsert_partitions(updates: DataFrame, path: str, keys: list[str], partition:
             changed.select(*keys).alias("new"),
             on=[F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys], how="left_anti")
         merged = kept.unionByName(changed).checkpoint()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    else:
         merged = changed
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
