@@ -140,15 +140,19 @@ def top_category_by_city_pattern(t: FilmTables) -> DataFrame:
     """For cities like 'a%' and cities like '%-%', the categories with the
     largest rental duration summed over rentals; a city may count in both.
 
-    Rentals are first counted per inventory copy and pattern flags, so the
-    film and category joins see one row per copy rather than per rental.
+    Rentals are first counted per inventory copy and customer (combined
+    map-side, so a busy customer or copy shrinks before any join), then per
+    copy and pattern flags, so the film and category joins see one row per
+    copy rather than per rental.
     """
     cities = (_customer_cities(t)
               .select("customer_id", F.col("city").like("a%").alias("is_a"),
                       F.col("city").like("%-%").alias("is_dash"))
               .where(F.col("is_a") | F.col("is_dash")))
-    per_copy = (t.rental.select("inventory_id", "customer_id").join(cities, on="customer_id")
-                .groupBy("inventory_id", "is_a", "is_dash").agg(F.count(F.lit(1)).alias("n")))
+    per_pair = (t.rental.groupBy("inventory_id", "customer_id")
+                .agg(F.count(F.lit(1)).alias("n")))
+    per_copy = (per_pair.join(cities, on="customer_id")
+                .groupBy("inventory_id", "is_a", "is_dash").agg(F.sum("n").alias("n")))
     per_film = per_copy.join(t.inventory.select("inventory_id", "film_id"), on="inventory_id")
     rated = (per_film.join(t.film.select("film_id", "rental_duration"), on="film_id")
              .join(_film_categories(t), on="film_id")

@@ -58,10 +58,11 @@ def clean_orders(df: DataFrame, days: list[dt.date] | None = None,
     equal in every column kept once.  ``days`` limits the result to those
     order dates (pushed down to the scan).
 
-    Rows are range-partitioned on (order_date, order_id) before the
-    deduplication, which that partitioning already satisfies: one shuffle
-    serves both the deduplication and a date-partitioned write with few
-    files per date, and a busy day is still split across many tasks.  The
+    Rows are range-partitioned on (order_date, order_id, then the other
+    columns) before the deduplication, which that partitioning already
+    satisfies: one shuffle serves both the deduplication and a
+    date-partitioned write with few files per date.  Equal rows stay
+    together, while a busy day or even one huge order is split across tasks.  The
     partition count is stated (``spark.sql.shuffle.partitions``) so that
     adaptive coalescing cannot fold a date-partitioned write into one task.
     Plans that are not written (``for_write=False``) deduplicate with a plain
@@ -75,7 +76,9 @@ def clean_orders(df: DataFrame, days: list[dt.date] | None = None,
     spread = df.select(*ORDER_LINES.source_columns)
     if for_write:
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = spread.repartitionByRange(parts, "order_date", "order_id")
+        order = ["order_date", "order_id"] + [c for c in ORDER_LINES.source_columns
+                                              if c not in ("order_date", "order_id")]
+        spread = spread.repartitionByRange(parts, *order)
     if read_rows is not None:
         spread = spread.observe(read_rows, F.count(F.lit(1)).alias("rows"))
     required = spread.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull()
