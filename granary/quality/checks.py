@@ -7,6 +7,7 @@ comparisons group a tagged union once instead of joining on every column.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,10 +109,27 @@ def column_differences(a: DataFrame, b: DataFrame) -> tuple[list[str], list[str]
             [c for c in b.columns if c not in a.columns])
 
 
+@dataclass
+class TableDiff:
+    """Columns present on one side only, and the row differences over the
+    shared columns."""
+    only_left_columns: list[str]
+    only_right_columns: list[str]
+    rows: DataFrame
+
+
+def compare_tables(a: DataFrame, b: DataFrame) -> TableDiff:
+    """Report the column lists first, then compare rows on shared columns."""
+    only_a, only_b = column_differences(a, b)
+    shared = [c for c in a.columns if c in b.columns]
+    return TableDiff(only_a, only_b, table_diff(a.select(*shared), b.select(*shared)))
+
+
 def table_diff(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows whose copy counts differ between ``a`` and ``b``, compared on all
-    shared columns with NULLs equal: side 'left_only' with a - b copies or
-    'right_only' with b - a copies.  One grouped pass over a tagged union."""
+    columns with NULLs equal: side 'left_only' with a - b copies or
+    'right_only' with b - a copies.  One grouped pass over a tagged union;
+    both sides must have the same columns (see ``compare_tables``)."""
     only_a, only_b = column_differences(a, b)
     if only_a or only_b:
         raise ValueError(f"columns differ: only left {only_a}, only right {only_b}")
@@ -212,7 +230,7 @@ def order_rows_per_month_name(spark: SparkSession, source_dir: str) -> DataFrame
 def product_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw products against their silver form."""
     raw = read_source(spark, source_dir, PRODUCTS.name).select(*PRODUCTS.source_columns)
-    return table_diff(raw, retail.clean(raw, PRODUCTS))
+    return compare_tables(raw, retail.clean(raw, PRODUCTS)).rows
 
 
 def orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -161,3 +161,13 @@ def test_explore_cast(spark):
     assert [tuple(r) for r in e.rows_per_surname.collect()] == [("Lee", 2), (None, 1)]
     assert sorted((r.first_name, r.language) for r in e.with_language.collect()) == \
         [("Ann", "English"), ("Bo", None), ("Cy", "English")]
+
+
+def test_compare_tables_reports_columns_then_rows(spark):
+    from granary.quality.checks import compare_tables
+    a = spark.createDataFrame([(1, "x", 5), (1, "x", 5), (2, None, 6)], "id int, name string, extra int")
+    b = spark.createDataFrame([(1, "x", True), (3, "z", False)], "id int, name string, flag boolean")
+    diff = compare_tables(a, b)
+    assert (diff.only_left_columns, diff.only_right_columns) == (["extra"], ["flag"])
+    assert rows(diff.rows) == sorted([("left_only", 1, "x", 1), ("left_only", 2, None, 1),
+                                      ("right_only", 3, "z", 1)], key=_key)
