@@ -86,19 +86,36 @@ def upsert_partitions(updates: DataFrame, path: str, keys: list[str], partition:
 
 
 def start_upsert_sink(counts: DataFrame, path: str, checkpoint: str, keys: list[str],
-                      partition: str, available_now: bool = True) -> StreamingQuery:
-    """Run an aggregation in update mode, upserting each micro-batch."""
+                      partition: str, available_now: bool = True,
+                      state_partitions: int | None = None) -> StreamingQuery:
+    """Run an aggregation in update mode, upserting each micro-batch.
+
+    ``state_partitions`` sets how many partitions hold the aggregation
+    state.  A stream fixes that number when it first starts and keeps it in
+    its checkpoint, so it is chosen here for the expected number of keys
+    rather than inherited from the session's batch shuffle setting."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_partitions(batch, path, keys, partition)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-def run_upsert(counts: DataFrame, path: str, checkpoint: str, keys: list[str], partition: str) -> None:
-    query = start_upsert_sink(counts, path, checkpoint, keys, partition)
+    if state_partitions is None:
+        return writer.start()
+    spark = counts.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def run_upsert(counts: DataFrame, path: str, checkpoint: str, keys: list[str], partition: str,
+               state_partitions: int | None = None) -> None:
+    query = start_upsert_sink(counts, path, checkpoint, keys, partition,
+                              state_partitions=state_partitions)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
