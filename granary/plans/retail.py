@@ -346,21 +346,45 @@ def bronze_orders_day(spark: SparkSession, source_dir: str, ds: dt.date | None =
     return lake.read_landing(ORDER_LINES, ds).withColumn("ingest_date", F.lit(ds))
 
 
-def _gold_query(table: str, columns: list[str]):
+def _dimension_query(table: str, specs: tuple[TableSpec, ...], build, columns: list[str]):
+    """A query that cleans only the silver tables one dimension needs,
+    publishes that dimension and reads it back."""
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
         lake = Lake(spark, new_lake(spark, "retail"))
-        rebuild_retail(read_sources(spark, source_dir), lake)
+        report = LoadReport()
+        run_concurrently([
+            (lambda spec=spec: _clean_snapshot(lake, report, spec,
+                                               read_source(spark, source_dir, spec.name)))
+            for spec in specs])
+        lake.replace(build(lake), "gold", table)
         return lake.read("gold", table).select(*columns)
-    run.__doc__ = f"Rebuild the mart and return ``{table}``."
+    run.__doc__ = f"Clean the inputs of ``{table}``, publish it and read it back."
     return run
 
 
-dim_client_table = _gold_query("dim_client", ["client_id", "client_name", "location_area_name"])
-dim_product_table = _gold_query("dim_product", ["product_id", "product_name", "department_name",
-                                                "aisle_name"])
-dim_store_table = _gold_query("dim_store", ["store_id", "store_type_name", "location_area_name"])
-dim_date_table = _gold_query("dim_date", ["date", "day", "month", "quarter", "year", "week_day",
-                                          "week"])
+dim_client_table = _dimension_query(
+    "dim_client", (SHOPPERS, LOCATION_AREAS),
+    lambda lake: dim_client(lake.read("silver", "clients"), lake.read("silver", "location_areas")),
+    ["client_id", "client_name", "location_area_name"])
+dim_product_table = _dimension_query(
+    "dim_product", (PRODUCTS, DEPARTMENTS, AISLES),
+    lambda lake: dim_product(lake.read("silver", "products"), lake.read("silver", "departments"),
+                             lake.read("silver", "aisles")),
+    ["product_id", "product_name", "department_name", "aisle_name"])
+dim_store_table = _dimension_query(
+    "dim_store", (STORES, STORE_TYPES, LOCATION_AREAS),
+    lambda lake: dim_store(lake.read("silver", "stores"), lake.read("silver", "store_types"),
+                           lake.read("silver", "location_areas")),
+    ["store_id", "store_type_name", "location_area_name"])
+
+
+def dim_date_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the calendar of every cleaned order date and read it back."""
+    lake = Lake(spark, new_lake(spark, "retail"))
+    orders = clean_orders(read_source(spark, source_dir, ORDER_LINES.name), for_write=False)
+    lake.replace(dim_date(orders), "gold", "dim_date")
+    return lake.read("gold", "dim_date").select("date", "day", "month", "quarter", "year",
+                                                "week_day", "week")
 
 
 def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
