@@ -238,9 +238,8 @@ def load_retail_day(sources: Mapping[str, DataFrame], lake: Lake, ds: dt.date) -
     return report
 
 
-def rebuild_retail(sources: Mapping[str, DataFrame], lake: Lake) -> LoadReport:
-    """Rebuild silver, the dimensions, the calendar and ``fact_order`` from
-    every source order date, replacing earlier contents."""
+def rebuild_silver(sources: Mapping[str, DataFrame], lake: Lake) -> LoadReport:
+    """Replace every silver table, orders over all dates, from the sources."""
     report = LoadReport()
     _clean_snapshots(lake, report, sources)
     read = Observation("orders_read")
@@ -248,6 +247,18 @@ def rebuild_retail(sources: Mapping[str, DataFrame], lake: Lake) -> LoadReport:
                                  "orders_written")
     lake.replace(cleaned, "silver", "orders", partition_by="order_date")
     report.record(ORDER_LINES.name, read, written)
+    return report
+
+
+def rebuild_dimensions(lake: Lake, report: LoadReport) -> None:
+    """Rebuild the four dimensions from the silver tables in ``lake``."""
+    _rebuild_dimensions(lake, report)
+
+
+def rebuild_retail(sources: Mapping[str, DataFrame], lake: Lake) -> LoadReport:
+    """Rebuild silver, the dimensions, the calendar and ``fact_order`` from
+    every source order date, replacing earlier contents."""
+    report = rebuild_silver(sources, lake)
     lake.replace(fact_order(read_silver_orders(lake)), "gold", "fact_order",
                  partition_by="order_date")
     _rebuild_dimensions(lake, report)
@@ -388,10 +399,10 @@ def dim_date_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows before and after cleaning per source table, from the metrics a
-    full rebuild observes while it writes."""
+    """Rows before and after cleaning per source table, from the metrics the
+    silver rebuild observes while it writes."""
     lake = Lake(spark, new_lake(spark, "retail"))
-    report = rebuild_retail(read_sources(spark, source_dir), lake)
+    report = rebuild_silver(read_sources(spark, source_dir), lake)
     return report.to_dataframe(spark)
 
 

@@ -214,7 +214,8 @@ def order_approx_column_profile(spark: SparkSession, source_dir: str) -> DataFra
 def mart_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key check of the four dimensions as a rebuild writes them."""
     lake = Lake(spark, new_lake(spark, "retail"))
-    retail.rebuild_retail(retail.read_sources(spark, source_dir), lake)
+    report = retail.rebuild_silver(retail.read_sources(spark, source_dir), lake)
+    retail.rebuild_dimensions(lake, report)
     return _union([
         key_check(lake.read("gold", "dim_client"), "client_id", "dim_client"),
         key_check(lake.read("gold", "dim_product"), "product_id", "dim_product"),
