@@ -113,6 +113,7 @@ def test_repair_keeps_rows_where_the_predicate_is_null(spark, scratch):
 
 
 def test_film_reports_on_hand_built_rows(spark):
+    # Made-up films, actors and customers for the test.
     t = films.FilmTables(
         film=spark.createDataFrame([(1, "A 1", "d", 3, 10.0, "G"), (2, "B 2", "d", 5, 20.0, "PG"),
                                     (3, "C 3", "d", 4, 30.0, "R")],

@@ -25,6 +25,7 @@ def rows(df):
 
 
 def test_conform_collapses_equal_rows_and_keeps_key_conflicts(spark):
+    # Made-up client rows for the test.
     df = spark.createDataFrame(
         [(1, "Ann", 5), (1, "Ann", 5), (1, " Ann", 5), (1, "ANN", 5), (2, None, 5), (None, "Bo", None)],
         SHOPPERS.ddl)
@@ -151,6 +152,7 @@ def test_memory_preview_of_a_stream(spark, scratch):
 
 def test_explore_cast(spark):
     from granary.films.reports import explore_cast
+    # Made-up cast rows for the test.
     flat = spark.createDataFrame(
         [("Ann", "Lee", "T1", 2006, 25.0, 1), ("Bo", "Lee", "T2", 2006, 10.0, 9), ("Cy", None, "T1", 2007, 30.0, 1)],
         "first_name string, last_name string, title string, release_year int, replacement_cost double, language_id int")

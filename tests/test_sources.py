@@ -10,6 +10,7 @@ from granary.sources.files import (read_avro, read_delimited, read_json, replace
                                    write_avro, write_delimited, write_json_lines)
 from granary.sources.jdbc import day_query
 
+# Made-up client names with quotes, line breaks, blanks and accents.
 TRICKY = [
     (1, 'says "hi", then leaves', 5),
     (2, "two\nlines", None),
