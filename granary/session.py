@@ -8,6 +8,7 @@ an explicit lake path to any job.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -45,6 +46,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             # getCheckpointDir adds a per-application subfolder; use its parent.
             root = current.rstrip("/").rsplit("/", 1)[0]
+    if not root and sc.master.startswith("local"):
+        # A local session has one machine's disk as its only storage.
+        root = tempfile.mkdtemp(prefix="granary-")
+        sc.setCheckpointDir(root + "/checkpoints")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

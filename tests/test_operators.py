@@ -173,3 +173,37 @@ def test_compare_tables_reports_columns_then_rows(spark):
     assert (diff.only_left_columns, diff.only_right_columns) == (["extra"], ["flag"])
     assert rows(diff.rows) == sorted([("left_only", 1, "x", 1), ("left_only", 2, None, 1),
                                       ("right_only", 3, "z", 1)], key=_key)
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Context:
+    def __init__(self, master):
+        self.master, self.checkpoint = master, None
+
+    def getConf(self):
+        return _Conf()
+
+    def getCheckpointDir(self):
+        return self.checkpoint
+
+    def setCheckpointDir(self, path):
+        self.checkpoint = path
+
+
+class _Session:
+    def __init__(self, master):
+        self.sparkContext = _Context(master)
+
+
+def test_lake_root_without_checkpoint_setting():
+    import pytest
+    from granary.session import checkpoint_root
+    local = _Session("local[2]")
+    root = checkpoint_root(local)
+    assert local.sparkContext.getCheckpointDir().startswith(root)
+    with pytest.raises(RuntimeError):
+        checkpoint_root(_Session("spark://cluster:7077"))
