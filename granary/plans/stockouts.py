@@ -108,6 +108,15 @@ def quarantine_status(events: DataFrame) -> DataFrame:
                          status.alias("status"))
 
 
+def lateness(events: DataFrame) -> DataFrame:
+    """Events per landing day and days between event date and landing day
+    (0 = on time); rows without a valid date are left out."""
+    parsed = with_event_date(events).where(F.col("event_date").isNotNull())
+    return (parsed.groupBy("landed_date",
+                           F.datediff("landed_date", "event_date").alias("days_late"))
+            .agg(F.count(F.lit(1)).alias("events")))
+
+
 # ---------------------------------------------------------------------------
 # Entry points over a folder of source tables
 # ---------------------------------------------------------------------------
@@ -163,6 +172,11 @@ def stockout_rows_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
             .orderBy("process_date"))
 
 
+def stockout_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed quality: how late events are reported, per landing day."""
+    return lateness(_events(spark, source_dir))
+
+
 def stockouts_append_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """Earlier cleaner: every landed payload at once, the date kept as sent
     text, repeated events dropped, appended to silver.
@@ -221,6 +235,10 @@ STOCKOUT_ROWS_PER_DAY_SQL = f"""
 SELECT process_date, count(*) AS fact_rows FROM ({FACT_OUT_OF_STOCK_SQL}) f
 GROUP BY process_date ORDER BY process_date
 """
+STOCKOUT_LATENESS_SQL = f"""
+SELECT landed_date, CAST(landed_date - event_date AS INTEGER) AS days_late, count(*) AS events
+FROM ({EVENTS_PARSED_SQL}) e WHERE event_date IS NOT NULL GROUP BY 1, 2
+"""
 STOCKOUTS_APPEND_ALL_SQL = """
 SELECT DISTINCT product_id, date AS process_date FROM stockout_events
 """

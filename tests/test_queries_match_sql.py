@@ -35,6 +35,7 @@ CASES = [
     (stockouts.stockouts_append_all, stockouts.STOCKOUTS_APPEND_ALL_SQL),
     (stockouts.stockout_rows_per_day, stockouts.STOCKOUT_ROWS_PER_DAY_SQL),
     (stockouts.stockout_quarantine, stockouts.STOCKOUT_QUARANTINE_SQL),
+    (stockouts.stockout_lateness, stockouts.STOCKOUT_LATENESS_SQL),
     (rates.rate_daily_load, rates.RATE_DAILY_LOAD_SQL),
     (rates.silver_rates_day, rates.SILVER_RATES_DAY_SQL),
     (rates.rate_archive_table, rates.RATE_ARCHIVE_TABLE_SQL),
