@@ -144,3 +144,17 @@ def test_film_reports_on_hand_built_rows(spark):
     assert multiset(films.top_category_by_city_pattern(t)) == sorted(
         [("Drama", 3, 'for "-" - cities'), ("Drama", 3, 'for "a" - cities'),
          ("Kids", 3, 'for "-" - cities'), ("Kids", 3, 'for "a" - cities')], key=str)
+
+
+def test_rule_join_plans(spark):
+    from granary.operators.range_join import match_rules
+    orders = spark.createDataFrame([(1, 5.0, dt.date(2025, 2, 10))], "id int, q double, d date")
+    rules = spark.createDataFrame([(9.0, 2.0, dt.date(2025, 2, 15), dt.date(2025, 2, 1))],
+                                  "quantity_less_than double, quantity_greater_than double, "
+                                  "date_less_than date, date_greater_than date")
+    small = match_rules(orders, rules, "q", "d")._jdf.queryExecution().executedPlan().toString()
+    binned = match_rules(orders, rules, "q", "d", broadcast_limit=0)
+    binned_plan = binned._jdf.queryExecution().optimizedPlan().toString()
+    assert "BroadcastNestedLoopJoin" in small
+    assert "Generate explode" in binned_plan and "_rule_day" in binned_plan
+    assert binned.count() == 1
