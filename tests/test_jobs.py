@@ -158,3 +158,34 @@ def test_rule_join_plans(spark):
     assert "BroadcastNestedLoopJoin" in small
     assert "Generate explode" in binned_plan and "_rule_day" in binned_plan
     assert binned.count() == 1
+
+
+def test_landings_read_back_exactly(spark, data_root, scratch):
+    from granary.specs import SNAPSHOT_SPECS
+    sources = retail.read_sources(spark, os.path.join(data_root, "odd"))
+    lake = Lake(spark, scratch)
+    ds = dt.date(2025, 3, 1)
+    retail.land_snapshots(lake, sources, ds)
+    retail.land_snapshots(lake, sources, ds)
+    for spec in SNAPSHOT_SPECS:
+        landed = lake.read_landing(spec, ds)
+        assert multiset(landed) == multiset(sources[spec.name].select(*spec.source_columns)), spec.name
+
+
+def test_rate_load_is_idempotent_and_reports_gaps(spark, data_root, scratch):
+    import pytest
+    from granary.plans import rates
+    responses = read_source(spark, os.path.join(data_root, "sf0.001"), "rate_responses")
+    days = sorted(r[0] for r in responses.select("request_date").distinct().collect() if r[0])[:5]
+    lake = Lake(spark, scratch)
+    missing_first = rates.load_rates(responses, lake, days)
+    first = multiset(rates.read_fact(lake))
+    missing_again = rates.load_rates(responses, lake, days[1:3])
+    assert multiset(rates.read_fact(lake)) == first
+    gaps = {(r.rate_date, r.currency) for r in rates.rate_gaps_frame(responses)
+            .where(F.col("rate_date").isin(days)).collect()}
+    assert set(missing_first) == gaps
+    assert set(missing_again) <= gaps
+    if gaps:
+        with pytest.raises(RuntimeError):
+            rates.load_rates(responses, lake, days, fail_on_missing=True)
