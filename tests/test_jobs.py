@@ -189,3 +189,25 @@ def test_rate_load_is_idempotent_and_reports_gaps(spark, data_root, scratch):
     if gaps:
         with pytest.raises(RuntimeError):
             rates.load_rates(responses, lake, days, fail_on_missing=True)
+
+
+def test_window_count_keeps_late_rows(spark, scratch):
+    from granary.streaming import stockouts as stockout_streams
+    first = spark.createDataFrame([(dt.date(2025, 1, 6), 1, "2025-01-06"),
+                                   (dt.date(2025, 1, 7), 1, "2025-01-07")],
+                                  stockout_streams.EVENT_SCHEMA)
+    late = spark.createDataFrame([(dt.date(2025, 1, 20), 1, "2025-01-06"),
+                                  (dt.date(2025, 1, 20), 2, "bad")],
+                                 stockout_streams.EVENT_SCHEMA)
+    first.coalesce(1).write.json(f"{scratch}/in/a")
+
+    def run():
+        counts = stockout_streams.window_count(
+            stockout_streams.read_event_stream(spark, f"{scratch}/in/*"))
+        stockout_streams.run_upsert(counts, f"{scratch}/out", f"{scratch}/chk",
+                                    ["product_id", "window_start"], "day", state_partitions=2)
+        return {(r.product_id, r.day): r.events for r in spark.read.parquet(f"{scratch}/out").collect()}
+
+    assert run() == {(1, dt.date(2025, 1, 6)): 1, (1, dt.date(2025, 1, 7)): 1}
+    late.coalesce(1).write.json(f"{scratch}/in/b")
+    assert run() == {(1, dt.date(2025, 1, 6)): 2, (1, dt.date(2025, 1, 7)): 1}
