@@ -211,3 +211,22 @@ def test_window_count_keeps_late_rows(spark, scratch):
     assert run() == {(1, dt.date(2025, 1, 6)): 1, (1, dt.date(2025, 1, 7)): 1}
     late.coalesce(1).write.json(f"{scratch}/in/b")
     assert run() == {(1, dt.date(2025, 1, 6)): 2, (1, dt.date(2025, 1, 7)): 1}
+
+
+def test_product_filter_stream_equals_batch(spark, data_root, scratch):
+    from granary.streaming import orders as order_streams
+    from granary.streaming import stockouts as stockout_streams
+    events = read_source(spark, os.path.join(data_root, "odd"), "stockout_events")
+    events.repartition(3).write.json(f"{scratch}/in")
+    for i, comparison in enumerate(["equal", "less", "greater"]):
+        stream = stockout_streams.read_event_stream(spark, f"{scratch}/in")
+        matched = stockout_streams.filter_products(stream, 25, comparison)
+        order_streams.run_to_sink(matched, f"{scratch}/out{i}", f"{scratch}/chk{i}")
+        batch = stockout_streams.filter_products(events, 25, comparison)
+        assert multiset(spark.read.parquet(f"{scratch}/out{i}").select(*batch.columns)) == multiset(batch)
+
+
+def test_backfill_days():
+    from granary.functions.dates import days_before
+    days = days_before(dt.date(2025, 3, 1), 29)
+    assert len(days) == 29 and days[0] == dt.date(2025, 1, 31) and days[-1] == dt.date(2025, 2, 28)
