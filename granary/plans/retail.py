@@ -398,6 +398,16 @@ def dim_date_table(spark: SparkSession, source_dir: str) -> DataFrame:
                                                 "week_day", "week")
 
 
+def retail_day_audit(spark: SparkSession, source_dir: str, ds: dt.date | None = None) -> DataFrame:
+    """Rows landed, kept and dropped per table by one daily load (default
+    run date: the day after the newest order date), from the metrics the
+    load observes while it writes."""
+    sources = read_sources(spark, source_dir)
+    ds = as_date(ds) if ds else latest_order_date(sources["order_lines"]) + dt.timedelta(days=1)
+    lake = Lake(spark, new_lake(spark, "retail"))
+    return load_retail_day(sources, lake, ds).to_dataframe(spark)
+
+
 def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows before and after cleaning per source table, from the metrics the
     silver rebuild observes while it writes."""
@@ -479,6 +489,22 @@ SELECT DISTINCT order_date AS date,
 FROM order_lines
 WHERE order_id IS NOT NULL AND order_date IS NOT NULL AND quantity IS NOT NULL
 """
+RETAIL_DAY_AUDIT_SQL = f"""
+WITH counts AS (
+  SELECT 'order_lines' AS table_name,
+         (SELECT count(*) FROM order_lines
+          WHERE order_date = (SELECT max(order_date) FROM order_lines)) AS rows_before,
+         (SELECT count(*) FROM ({SILVER_ORDERS_DAY_SQL})) AS rows_after
+  UNION ALL SELECT 'shoppers', (SELECT count(*) FROM shoppers), (SELECT count(*) FROM ({SILVER_SHOPPERS_SQL}))
+  UNION ALL SELECT 'products', (SELECT count(*) FROM products), (SELECT count(*) FROM ({SILVER_PRODUCTS_SQL}))
+  UNION ALL SELECT 'stores', (SELECT count(*) FROM stores), (SELECT count(*) FROM ({SILVER_STORES_SQL}))
+  UNION ALL SELECT 'aisles', (SELECT count(*) FROM aisles), (SELECT count(*) FROM ({SILVER_AISLES_SQL}))
+  UNION ALL SELECT 'departments', (SELECT count(*) FROM departments), (SELECT count(*) FROM ({SILVER_DEPARTMENTS_SQL}))
+  UNION ALL SELECT 'location_areas', (SELECT count(*) FROM location_areas), (SELECT count(*) FROM ({SILVER_LOCATION_AREAS_SQL}))
+  UNION ALL SELECT 'store_types', (SELECT count(*) FROM store_types), (SELECT count(*) FROM ({SILVER_STORE_TYPES_SQL}))
+)
+SELECT table_name, rows_before, rows_after, rows_before - rows_after AS rows_dropped FROM counts
+"""
 CLEANING_AUDIT_SQL = f"""
 WITH counts AS (
   SELECT 'order_lines' AS table_name, (SELECT count(*) FROM order_lines) AS rows_before,

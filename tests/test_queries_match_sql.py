@@ -29,6 +29,7 @@ CASES = [
     (retail.bronze_snapshot_tables, retail.BRONZE_SNAPSHOT_TABLES_SQL),
     (retail.bronze_orders_day, retail.BRONZE_ORDERS_DAY_SQL),
     (retail.cleaning_audit, retail.CLEANING_AUDIT_SQL),
+    (retail.retail_day_audit, retail.RETAIL_DAY_AUDIT_SQL),
     (stockouts.stockout_daily_load, stockouts.STOCKOUT_DAILY_LOAD_SQL),
     (stockouts.stockout_backfill, stockouts.STOCKOUT_BACKFILL_SQL),
     (stockouts.silver_stockouts_day, stockouts.SILVER_STOCKOUTS_DAY_SQL),
