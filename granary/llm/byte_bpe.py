@@ -29,21 +29,21 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Cached pieces, states and merge checks are dropped beyond these numbers and
 # built again when needed; results do not depend on them.
 MAX_PIECES = 400_000
-MAX_STATES = 400_000
+MAX_STATES = 250_000
+MAX_PAIRS = 1_000_000
 DECODE_TOKENS = 65_536
 
 
 class _State:
-    """Open bytes after the last emitted token.  ``last[i]`` is the token
-    that ends the first ``i`` open bytes, ``first[i]`` the one that starts
-    them; the first entry is the token emitted before."""
+    """Open bytes after the last emitted token, and the places among them where
+    a later token can begin.  Each place has the tokens that lead to it, after
+    the one emitted before."""
 
-    __slots__ = ("open", "last", "first", "moves", "rest")
+    __slots__ = ("open", "live", "moves")
 
-    def __init__(self, open_: bytes, last: tuple, first: tuple):
-        self.open, self.last, self.first = open_, last, first
+    def __init__(self, open_: bytes, live: list[tuple[int, tuple]]):
+        self.open, self.live = open_, live
         self.moves: dict[int, tuple[_State, int | None]] = {}
-        self.rest: list[int] | None = None
 
 
 class MergeTransducer:
@@ -52,69 +52,68 @@ class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.no_rank = max(ranks.values()) + 1
         self.starts = {token[:n] for token in ranks for n in range(len(token))}
+        self.pairs: dict[tuple[int | None, int], bool] = {}
         self._reset()
 
     def _reset(self) -> None:
-        self.initial = _State(b"", (None,), (None,))
+        self.initial = _State(b"", [(0, (None,))])
         self.states: dict[tuple[int | None, bytes], _State] = {(None, b""): self.initial}
-        self.pairs: dict[tuple[int, int], bool] = {}
 
     def merged(self, piece: bytes) -> list[bytes]:
         """Lowest rank first, leftmost first, until nothing merges."""
+        rank, none = self.ranks.get, self.no_rank
         parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            best, at = min((self.ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if best == 1 << 60:
-                break
+        costs = [rank(piece[i:i + 2], none) for i in range(len(piece) - 1)]
+        while costs and (best := min(costs)) < none:
+            at = costs.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del costs[at]
+            if at:
+                costs[at - 1] = rank(parts[at - 1] + parts[at], none)
+            if at < len(costs):
+                costs[at] = rank(parts[at] + parts[at + 1], none)
         return parts
 
     def _fits(self, left: int | None, right: int) -> bool:
-        if left is None:
-            return self.merged(self.tokens[right]) == [self.tokens[right]]
         if (known := self.pairs.get((left, right))) is None:
-            a, b = self.tokens[left], self.tokens[right]
-            known = self.pairs[left, right] = self.merged(a + b) == [a, b]
+            both = [self.tokens[t] for t in (left, right) if t is not None]
+            known = self.pairs[left, right] = self.merged(b"".join(both)) == both
         return known
 
     def _move(self, state: _State, byte: int) -> tuple[_State, int | None]:
-        held = state.open + bytes((byte,))
-        for start in range(len(held)):
-            token = self.ranks.get(held[start:])
-            if token is not None and self._fits(state.last[start], token):
-                break
-        else:
+        held, live, end = state.open + bytes((byte,)), [], None
+        for start, path in state.live:
+            piece = held[start:]
+            if end is None and (token := self.ranks.get(piece)) is not None and self._fits(path[-1], token):
+                end = path + (token,)
+            if piece in self.starts:
+                live.append((start, path))
+        if end is None:
             raise ValueError("the vocabulary lacks a single-byte token")
-        last = state.last + (token,)
-        first = state.first + (state.first[start] if start else token,)
-        emitted = None
-        # Later tokens can only begin where some token's beginning is open.
-        leads = {first[i] if i else None for i in range(len(held) + 1) if held[i:] in self.starts}
-        if len(leads) == 1 and None not in leads:
-            emitted = leads.pop()
+        live.append((len(held), end))
+        # A token is certain once every place that can go on has it first.
+        emitted = end[1]
+        if all(len(path) > 1 and path[1] == emitted for _, path in live):
             size = len(self.tokens[emitted])
-            held, last = held[size:], (emitted,) + last[size + 1:]
-            first = self._firsts(last)
-        key = (last[0], held)
+            held, live = held[size:], [(start - size, path[1:]) for start, path in live]
+        else:
+            emitted = None
+        key = (live[0][1][0], held)
         target = self.states.get(key)
         if target is None:
-            target = self.states[key] = _State(held, last, first)
+            target = self.states[key] = _State(held, live)
         return target, emitted
 
-    def _firsts(self, last: tuple) -> tuple:
-        first = [None]
-        for end in range(1, len(last)):
-            start = end - len(self.tokens[last[end]])
-            first.append(last[end] if start <= 0 else first[start])
-        return tuple(first)
-
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is itself a token stays whole."""
         if piece in self.ranks:
             return [self.ranks[piece]]
         if len(self.states) > MAX_STATES:
             self._reset()
+        if len(self.pairs) > MAX_PAIRS:
+            self.pairs.clear()
         state, out = self.initial, []
         for byte in piece:
             move = state.moves.get(byte)
@@ -123,12 +122,7 @@ class MergeTransducer:
             state, emitted = move
             if emitted is not None:
                 out.append(emitted)
-        if state.rest is None:
-            state.rest, end = [], len(state.open)
-            while end > 0:
-                state.rest.insert(0, state.last[end])
-                end -= len(self.tokens[state.last[end]])
-        return out + state.rest
+        return [*out, *state.live[-1][1][1:]]
 
 
 class TextEncoder:
