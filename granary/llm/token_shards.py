@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,8 @@ from granary.sources.files import read_source
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 SHARD_TOKENS = 4_000_000
-MAX_PIECES = 400_000
+MAX_PIECES = 1_000_000
+TEXTS_AT_ONCE = 500
 KEYS_PER_BUCKET = 4
 
 SHARD = ("shard_id bigint, n_docs bigint, n_tokens bigint, id_bytes int, has_null_key boolean, keys binary, "
@@ -94,17 +97,22 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.pieces: dict[str, list[int]] = {}
-
-    def encode(self, text: str | None) -> np.ndarray:
-        pieces, known = (text or "").replace("\n", " ").split(" "), self.pieces
-        new = list({p for p in pieces if p not in known})
-        for piece, done in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[piece] = np.array(done.ids, "<u4").tobytes()
-        ids = np.frombuffer(b"".join([known[p] for p in pieces]), "<u4")
+        self.pieces: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        known = self.pieces
         if len(known) > MAX_PIECES:
             known.clear()
-        return ids
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        new = list(set().union(*split).difference(known))
+        for piece, done in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[piece] = array("I", done.ids).tobytes()
+        return [np.frombuffer(b"".join([known[p] for p in pieces]), "<u4") for pieces in split]
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    return WordTokenizer(definition)
 
 
 def _build_shard(shard_id: int, keys: list[int | None], ids: list[np.ndarray], id_type: str) -> dict:
@@ -152,17 +160,19 @@ class Shard:
 
 def _shard_writer(definition: str, end_id: int, shard_tokens: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = _tokenizer(definition)
         id_type = "<u2" if max(tokenizer.tokenizer.get_vocab_size(), end_id + 1) <= 65536 else "<u4"
         number, held, keys, ids = TaskContext.get().partitionId() << 32, 0, [], []
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                keys.append(key)
-                ids.append(np.append(tokenizer.encode(text.as_py()), end_id).astype(id_type))
-                held += len(ids[-1])
-                if held >= shard_tokens:
-                    yield pa.RecordBatch.from_pylist([_build_shard(number, keys, ids, id_type)], _SHARD_ARROW)
-                    number, held, keys, ids = number + 1, 0, [], []
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                for key, found in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist())):
+                    keys.append(key)
+                    ids.append(np.append(found, end_id).astype(id_type))
+                    held += len(ids[-1])
+                    if held >= shard_tokens:
+                        yield pa.RecordBatch.from_pylist([_build_shard(number, keys, ids, id_type)], _SHARD_ARROW)
+                        number, held, keys, ids = number + 1, 0, [], []
         if keys:
             yield pa.RecordBatch.from_pylist([_build_shard(number, keys, ids, id_type)], _SHARD_ARROW)
     return write
