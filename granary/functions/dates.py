@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # A feed date is valid when written yyyy-mm-dd, alone or followed by 'T' or a
 # space and a time of day (hh:mm, optional seconds and fraction, optional zone).
 FEED_DATE_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-                     r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$")
+                     r"([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?"
+                     r"(Z|[+-][0-9]{2}:?[0-9]{2})?)?(?![\s\S])")
 
 
 def parse_feed_date(text: Column) -> Column:
@@ -22,7 +23,7 @@ def parse_feed_date(text: Column) -> Column:
 
 def parse_iso_date(text: Column) -> Column:
     """A plain yyyy-mm-dd date, NULL when absent or invalid."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?![\s\S])"),
                   F.try_to_date(text, "yyyy-MM-dd"))
 
 

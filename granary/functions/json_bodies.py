@@ -7,16 +7,28 @@ from pyspark.sql import functions as F
 
 from granary.functions.dates import parse_iso_date
 
-# Members of an exchange-rate response; integer rates read as doubles.
-RATE_BODY_SCHEMA = ("success boolean, timestamp bigint, base string, date string, "
-                    "rates map<string,double>")
+# Members of an exchange-rate response other than the rates, whose values are
+# checked one by one.
+RATE_BODY_SCHEMA = "success boolean, timestamp bigint, base string, date string"
 SYMBOL_BODY_SCHEMA = "success boolean, symbols map<string,string>"
 
 
 def is_json_object(body: Column) -> Column:
     """True when the text is one complete JSON object (not HTML, an array or
-    truncated text)."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    truncated text), with nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
+
+
+def number_map(json: Column, member: str) -> Column:
+    """An object member as a map to doubles: NULL for a value that is not a
+    number, and no map when the member is absent or no object."""
+    values = F.try_variant_get(F.try_parse_json(json), f"$.{member}", "map<string,variant>")
+
+    def number(_: Column, value: Column) -> Column:
+        kind = F.schema_of_variant(value)
+        return F.when(kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"), F.try_variant_get(value, "$", "double"))
+    return F.transform_values(values, number)
 
 
 def rate_fields(body: Column) -> list[Column]:
@@ -27,7 +39,7 @@ def rate_fields(body: Column) -> list[Column]:
         parsed["timestamp"].alias("body_timestamp"),
         parsed["base"].alias("base"),
         parse_iso_date(parsed["date"]).alias("body_date"),
-        parsed["rates"].alias("rates"),
+        number_map(body, "rates").alias("rates"),
     ]
 
 

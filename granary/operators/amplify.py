@@ -11,17 +11,25 @@ only, never of the copies).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 20
 # Each task writes at most this many times its share of the input.
 COPIES_PER_TASK = 16
 
 
+def _doubled(key: Column, times: Column) -> Column:
+    """``key`` x 2**``times``, or an error where that needs more than 64 bits."""
+    grown = F.call_function("shiftleft", key, times)
+    return F.when(F.call_function("shiftright", grown, times) == key, grown).when(
+        key.isNotNull(), F.raise_error(F.lit("a doubled key needs more than 64 bits")))
+
+
 def amplify(df: DataFrame, key: str, rounds: int, spread: bool = True) -> DataFrame:
-    if not 0 <= rounds <= MAX_ROUNDS:
-        raise ValueError(f"rounds must be within 0..{MAX_ROUNDS}")
+    """``df`` grown by ``rounds`` doublings of ``key``.  A key that outgrows 64
+    bits fails the job, as do negative ``rounds``."""
+    if rounds < 0:
+        raise ValueError("rounds must not be negative")
     if spread and 2 ** rounds > COPIES_PER_TASK:
         base = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
         df = df.repartition(base * (2 ** rounds // COPIES_PER_TASK))
@@ -29,5 +37,5 @@ def amplify(df: DataFrame, key: str, rounds: int, spread: bool = True) -> DataFr
     cols = [c for c in df.columns]
     exploded = df.select(*cols, copy)
     return exploded.select(*[
-        F.expr(f"shiftleft(`{c}`, bit_count(_copy))").alias(c) if c == key else F.col(c)
+        _doubled(F.col(f"`{c}`"), F.bit_count("_copy")).alias(c) if c == key else F.col(c)
         for c in cols])

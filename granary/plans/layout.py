@@ -119,7 +119,11 @@ def run_layout_experiment(df: DataFrame, root: str, keys: tuple[str, ...] = LAYO
 
 def layout_group_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = read_source(spark, source_dir, "order_lines")
-    _, counts = run_layout_experiment(orders, new_lake(spark, "layout"))
+    root = new_lake(spark, "layout")
+    experiment, counts = run_layout_experiment(orders, root)
+    times = [(layout, key, seconds) for (layout, key), seconds in experiment.seconds.items()]
+    (spark.createDataFrame(times, "layout string, grouped_by string, seconds double")
+          .coalesce(1).write.parquet(f"{root}/audit/seconds"))
     return counts
 
 

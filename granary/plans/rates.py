@@ -60,8 +60,9 @@ def clean_rates(responses: DataFrame, days: list[dt.date]) -> DataFrame:
 
 
 def to_fact(silver: DataFrame) -> DataFrame:
-    """Mart form: rate as decimal(16,6); values out of range become NULL."""
-    return silver.withColumn("rate", F.col("rate").try_cast("decimal(16,6)"))
+    """Mart form: rate as decimal(16,6); values out of range become NULL, and
+    rates that are equal once rounded are one row."""
+    return silver.withColumn("rate", F.col("rate").try_cast("decimal(16,6)")).dropDuplicates()
 
 
 def rate_gaps_frame(responses: DataFrame) -> DataFrame:
@@ -99,6 +100,8 @@ def load_rates(responses: DataFrame, lake: Lake, days: list[dt.date],
     written = read_silver(lake).where(F.col("rate_date").isin(days))
     lake.replace_days(to_fact(written), "gold", "fact_currency_rate", "rate_date", days)
     missing = missing_currencies(raw, written, days)
+    lake.replace(lake.spark.createDataFrame(missing, "rate_date date, currency string"),
+                 "audit", "missing_rates")
     if missing and fail_on_missing:
         raise RuntimeError(f"requested currencies without a rate: {missing}")
     return missing

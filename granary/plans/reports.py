@@ -129,8 +129,7 @@ def stockout_days_by_department(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def _ordered_and_stocked(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    orders = retail.fact_order(retail.clean_orders(read_source(spark, source_dir, "order_lines"),
-                                                   for_write=False))
+    orders = retail.ordered_keys(read_source(spark, source_dir, "order_lines"), "product_id")
     stocked = stockout_fact_all(read_source(spark, source_dir, "stockout_events"))
     return orders, stocked
 
@@ -152,15 +151,15 @@ def products_ordered_xor_stocked_out(spark: SparkSession, source_dir: str) -> Da
 
 def products_never_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
     products = retail.clean(read_source(spark, source_dir, "products"), PRODUCTS)
-    orders = retail.fact_order(retail.clean_orders(read_source(spark, source_dir, "order_lines"),
-                                                   for_write=False))
+    orders = retail.ordered_keys(read_source(spark, source_dir, "order_lines"), "product_id")
     return keys_only_in(products, orders, "product_id")
 
 
 def clients_with_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Client dimension rows of clients with at least one order (semi join)."""
-    mart = mart_frames(retail.read_sources(spark, source_dir))
-    orders = mart.fact_order.select("client_id").where(F.col("client_id").isNotNull())
+    sources = retail.read_sources(spark, source_dir)
+    mart = mart_frames(sources)
+    orders = retail.ordered_keys(sources["order_lines"], "client_id").where(F.col("client_id").isNotNull())
     return mart.dim_client.join(orders, on="client_id", how="left_semi")
 
 

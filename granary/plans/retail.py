@@ -58,34 +58,25 @@ def clean_orders(df: DataFrame, days: list[dt.date] | None = None,
     equal in every column kept once.  ``days`` limits the result to those
     order dates (pushed down to the scan).
 
-    Rows are range-partitioned on (order_date, order_id, then the other
-    columns) before the deduplication, which that partitioning already
-    satisfies: one shuffle serves both the deduplication and a
-    date-partitioned write with few files per date.  Equal rows stay
-    together, while a busy day or even one huge order is split across tasks.  The
-    partition count is stated (``spark.sql.shuffle.partitions``) so that
-    adaptive coalescing cannot fold a date-partitioned write into one task.
-    Plans that are not written (``for_write=False``) deduplicate with a plain
-    hash aggregation instead, which combines copies map-side and needs no
-    sampling pass.
+    Copies are combined before the shuffle.  For a write the rows are then
+    rebalanced by date, so that the number of files follows the data: a small
+    day becomes one file and a large one is split.
     """
     if days is not None:
         df = df.where(F.col("order_date").isin(days))
-    # The range shuffle samples its input in a separate job, so input rows
-    # are counted after the shuffle to be counted once.
-    spread = df.select(*ORDER_LINES.source_columns)
-    if for_write:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        order = ["order_date", "order_id"] + [c for c in ORDER_LINES.source_columns
-                                              if c not in ("order_date", "order_id")]
-        spread = spread.repartitionByRange(parts, *order)
+    rows = df.select(*ORDER_LINES.source_columns)
     if read_rows is not None:
-        spread = spread.observe(read_rows, F.count(F.lit(1)).alias("rows"))
-    required = spread.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull()
+        rows = rows.observe(read_rows, F.count(F.lit(1)).alias("rows"))
+    required = rows.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull()
                             & F.col("quantity").isNotNull())
-    return (required
-            .withColumn("order_month", F.month("order_date"))
-            .dropDuplicates())
+    distinct = required.withColumn("order_month", F.month("order_date")).dropDuplicates()
+    return distinct.hint("rebalance", "order_date") if for_write else distinct
+
+
+def ordered_keys(orders: DataFrame, key: str) -> DataFrame:
+    """``key`` of every source row that cleaning keeps, with repeats: enough
+    for semi, anti and set operations, which ignore copies."""
+    return orders.where("order_id is not null and order_date is not null and quantity is not null").select(key)
 
 
 def dim_client(clients: DataFrame, areas: DataFrame) -> DataFrame:

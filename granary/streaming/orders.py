@@ -48,21 +48,12 @@ def adjust_orders(orders: DataFrame, store_id: int, factor: float = 1.5) -> Data
                     .alias("order_quantity"), "order_date"))
 
 
-# Static client tables up to this many rows are broadcast to the stream.
-BROADCAST_CLIENT_LIMIT = 1_000_000
-
-
-def enrich_orders(adjusted: DataFrame, clients: DataFrame,
-                  broadcast_limit: int = BROADCAST_CLIENT_LIMIT) -> DataFrame:
+def enrich_orders(adjusted: DataFrame, clients: DataFrame) -> DataFrame:
     """Add ``client_name`` from the static client table; unknown and NULL
     client ids are dropped and a client with k name rows gives k rows.
 
-    Streaming queries run without adaptive execution, so a busy client could
-    not be split at run time; a client table of checked size is broadcast
-    instead, which makes the join insensitive to hot keys."""
+    Spark picks the join by the size of the client table."""
     names = clients.select("client_id", "client_name")
-    if adjusted.isStreaming and names.limit(broadcast_limit + 1).count() <= broadcast_limit:
-        names = F.broadcast(names)
     return (adjusted.join(names, on="client_id", how="inner")
             .select("order_id", "product_id", "client_id", "client_name", "order_quantity",
                     "order_date"))
