@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from granary.sources.files import read_source
 
-# Labelled texts used per class: one half fills the dictionary, the other
+# Labelled texts used per class, about: one half fills the dictionary, the other
 # fits the curve.
 SAMPLE_PER_CLASS = 2_000
 SAMPLE_BYTES = 1_500
@@ -91,16 +91,15 @@ def fit_quality(labelled: list[tuple[str | None, int]], shares: tuple[float, flo
 
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on labelled documents whose crc32 of the id is not divisible by 5.
-    At most ``SAMPLE_PER_CLASS`` texts of each class are read, the first by a
-    hash of their ids."""
+    About ``SAMPLE_PER_CLASS`` texts of each class are read, picked by a hash
+    of their ids."""
     known = labels.where("quality in (0, 1) and doc_id is not null and crc32(cast(doc_id as string)) % 5 <> 0")
     known = known.select("doc_id", F.col("quality").cast("int").alias("quality"))
     counts = dict(known.groupBy("quality").count().collect())
     total = sum(counts.values()) or 1
-    picked = known.limit(0)
-    for value in (0, 1):
-        picked = picked.union(known.where(F.col("quality") == value).orderBy(F.xxhash64("doc_id"), "doc_id")
-                                   .limit(SAMPLE_PER_CLASS))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    wanted = [SAMPLE_PER_CLASS / max(counts.get(value, 0), 1) for value in (0, 1)]
+    picked = known.where(draw < F.when(F.col("quality") == 1, wanted[1]).otherwise(wanted[0]))
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
                 .select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"), "quality", "doc_id").collect())
     rows.sort(key=lambda r: (r.doc_id * 2654435761 % 4294967296, r.doc_id))

@@ -28,6 +28,7 @@ TEMPERATURE = 0.9
 KEEP_SHARE = 0.6
 TOPICS = 8
 TOPIC_WORDS = 256
+# Texts, about this many, from which topics are learned; all texts get one.
 TOPIC_SAMPLE = 4_000
 PASSES_PER_WRITE = 2
 TOLERANCE = 0.01
@@ -129,9 +130,10 @@ def sampling_plan(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
     only if their cell has none.  Rows that repeat a key are drawn together;
     rows with a null key all get the same draw.
     """
-    sample = docs.select(F.substring(text, 1, 20_000).alias("text"), F.col(key).alias("doc_id")).orderBy(
-        F.xxhash64("doc_id"), "text").limit(TOPIC_SAMPLE).collect()
-    known = Stage(assign_topics(docs, fit_topics([r.text for r in sample]), key, text), "topics").table
+    keyed = docs.select(F.substring(text, 1, 20_000).alias("text"), F.col(key).alias("doc_id"))
+    picked = keyed.where(_draw(seed + 1) < TOPIC_SAMPLE / max(keyed.count(), 1))
+    sample = sorted((r.place, r.text or "") for r in picked.select(F.xxhash64("doc_id").alias("place"), "text").collect())
+    known = Stage(assign_topics(docs, fit_topics([t for _, t in sample]), key, text), "topics").table
     cells = Stage(known.groupBy(*MARGINALS).agg(F.sum("n_tokens").alias("tokens")), "cells").table
     raked = rake(cells, {c: share_targets(cells, c, temperature) for c in MARGINALS})
     ratio = F.coalesce(F.col("weight") / F.nullif("tokens", F.lit(0)), F.lit(0.0))
