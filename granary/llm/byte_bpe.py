@@ -12,8 +12,10 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,14 @@ from granary.sources.files import read_source
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # How the tokenizer splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for texts of ASCII characters only, which Python's own matcher splits
+# several times faster.
+ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 # Cached pieces, states and merge checks are dropped beyond these numbers and
 # built again when needed; results do not depend on them.
 MAX_PIECES = 400_000
-MAX_STATES = 400_000
-MAX_PAIRS = 1_000_000
+MAX_STATES = 250_000
+MAX_PAIRS = 400_000
 DECODE_TOKENS = 65_536
 
 
@@ -53,7 +58,7 @@ class MergeTransducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.no_rank = max(ranks.values()) + 1
-        self.starts = {token[:n] for token in ranks for n in range(len(token))}
+        self.longer = {token[:n] for token in ranks for n in range(1, len(token))}
         self.pairs: dict[tuple[int | None, int], bool] = {}
         self._reset()
 
@@ -77,29 +82,37 @@ class MergeTransducer:
         return parts
 
     def _fits(self, left: int | None, right: int) -> bool:
-        if (known := self.pairs.get((left, right))) is None:
-            both = [self.tokens[t] for t in (left, right) if t is not None]
-            known = self.pairs[left, right] = self.merged(b"".join(both)) == both
-        return known
+        both = [self.tokens[t] for t in (left, right) if t is not None]
+        fits = self.pairs[left, right] = self.merged(b"".join(both)) == both
+        return fits
 
-    def _move(self, state: _State, byte: int) -> tuple[_State, int | None]:
-        held, live, end = state.open + bytes((byte,)), [], None
+    def _end(self, state: _State, held: bytes) -> tuple:
+        """The tokens that lead to the end of ``held``, the open bytes of
+        ``state`` and one more."""
         for start, path in state.live:
-            piece = held[start:]
-            if end is None and (token := self.ranks.get(piece)) is not None and self._fits(path[-1], token):
-                end = path + (token,)
-            if piece in self.starts:
-                live.append((start, path))
-        if end is None:
-            raise ValueError("the vocabulary lacks a single-byte token")
+            token = self.ranks.get(held[start:])
+            if token is not None:
+                fits = self.pairs.get((path[-1], token))
+                if self._fits(path[-1], token) if fits is None else fits:
+                    return path + (token,)
+        raise ValueError("the vocabulary lacks a single-byte token")
+
+    def _move(self, state: _State, byte: int) -> tuple[_State, int | None]:
+        held, longer = state.open + bytes((byte,)), self.longer
+        end = self._end(state, held)
+        live = [place for place in state.live if held[place[0]:] in longer]
         live.append((len(held), end))
         # A token is certain once every place that can go on has it first.
-        emitted = end[1]
-        if all(len(path) > 1 and path[1] == emitted for _, path in live):
-            size = len(self.tokens[emitted])
-            held, live = held[size:], [(start - size, path[1:]) for start, path in live]
-        else:
-            emitted = None
+        # Only the place at the start has none yet.
+        emitted = end[1] if live[0][0] else None
+        if emitted is not None:
+            for _, path in live:
+                if path[1] != emitted:
+                    emitted = None
+                    break
+            else:
+                size = len(self.tokens[emitted])
+                held, live = held[size:], [(start - size, path[1:]) for start, path in live]
         key = (live[0][1][0], held)
         target = self.states.get(key)
         if target is None:
@@ -115,30 +128,33 @@ class MergeTransducer:
         if len(self.pairs) > MAX_PAIRS:
             self.pairs.clear()
         state, out = self.initial, []
-        for byte in piece:
+        for byte in piece[:-1]:
             move = state.moves.get(byte)
             if move is None:
                 move = state.moves[byte] = self._move(state, byte)
             state, emitted = move
             if emitted is not None:
                 out.append(emitted)
-        return [*out, *state.live[-1][1][1:]]
+        # The last byte needs no state of its own.
+        return [*out, *self._end(state, state.open + piece[-1:])[1:]]
 
 
 class TextEncoder:
     """Splits texts and encodes each piece, keeping the ids of frequent ones."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int]):
         self.transducer = MergeTransducer(ranks)
-        self.split = regex.compile(pattern)
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.split_ascii = re.compile(ASCII_PATTERN, re.ASCII).findall
         self.pieces: dict[str, bytes] = {}
 
     def __call__(self, text: str | None) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        known, found = self.pieces, self.split.findall(text or "")
-        for piece in {p for p in found if p not in known}:
-            known[piece] = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
-        ids = b"".join([known[p] for p in found])
+        text = text or ""
+        known, found = self.pieces, (self.split_ascii if text.isascii() else self.split)(text)
+        for piece in set(found).difference(known):
+            known[piece] = pack("<%dI" % len(ids := self.transducer.encode(piece.encode())), *ids)
+        ids = b"".join(map(known.__getitem__, found))
         if len(known) > MAX_PIECES:
             known.clear()
         return ids
@@ -154,7 +170,7 @@ class StreamDecoder:
         self.machine = codecs.getincrementaldecoder("utf-8")("replace")
 
     def feed(self, ids: list[int], final: bool = False) -> str:
-        return self.machine.decode(b"".join([self.tokens[i] for i in ids]), final)
+        return self.machine.decode(b"".join(map(self.tokens.__getitem__, ids)), final)
 
 
 @lru_cache(maxsize=2)
