@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from granary.functions.dates import as_date
 from granary.functions.json_bodies import is_json_object, rate_fields, symbol_map
 from granary.session import new_lake
+from granary.sources.feeds import TransportFactory, fetch, rate_requests, require_success
 from granary.sources.files import read_source
 from granary.sources.lake import Lake
 
@@ -107,6 +108,20 @@ def load_rates(responses: DataFrame, lake: Lake, days: list[dt.date],
     return missing
 
 
+def fetch_and_load(lake: Lake, days: list[dt.date], symbols: list[str], base: str,
+                   make_transport: TransportFactory, partitions: int = 8) -> list[tuple]:
+    """Ask the feed once for each listed day and currency, land the whole
+    responses with their status, and load them.  A request that fails ends
+    the run before any silver or gold table changes; currencies without a
+    rate are returned."""
+    days = sorted({as_date(d) for d in days})
+    responses = fetch(rate_requests(lake.spark, days, symbols, base), make_transport, partitions)
+    lake.replace_days(responses, "bronze", "fetched_rates", "request_date", days)
+    landed = lake.read("bronze", "fetched_rates").where(F.col("request_date").isin(days))
+    require_success(landed)
+    return load_rates(landed.withColumn("response_id", F.xxhash64("request_date", "symbol", "base")), lake, days)
+
+
 def read_silver(lake: Lake) -> DataFrame:
     return (lake.spark.read.schema(SILVER_RATE_SCHEMA).parquet(lake.path("silver", "rates"))
             .select(*RATE_COLUMNS))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.dates import as_date, days_before, parse_feed_date
 from granary.session import new_lake
+from granary.sources.feeds import TransportFactory, date_requests, fetch, require_success, stockout_events
 from granary.sources.files import read_source, replace_partitions
 from granary.sources.lake import Lake
 
@@ -72,6 +73,19 @@ def load_stockouts(events: DataFrame, lake: Lake, days: list[dt.date]) -> None:
     lake.replace_days(fact, "gold", "fact_out_of_stock", "process_date", days)
 
 
+def fetch_and_load(lake: Lake, days: list[dt.date], make_transport: TransportFactory,
+                   partitions: int = 8) -> None:
+    """Ask the feed once for each listed day, land the whole responses with
+    their status, and load them.  A request that fails ends the run before
+    any silver or gold table changes."""
+    days = sorted({as_date(d) for d in days})
+    responses = fetch(date_requests(lake.spark, days), make_transport, partitions)
+    lake.replace_days(responses, "bronze", "stockout_responses", "request_date", days)
+    landed = lake.read("bronze", "stockout_responses").where(F.col("request_date").isin(days))
+    require_success(landed)
+    load_stockouts(stockout_events(landed), lake, days)
+
+
 def read_silver(lake: Lake) -> DataFrame:
     return (lake.spark.read.schema(STOCKOUT_SCHEMA).parquet(lake.path("silver", "stockouts"))
             .select("product_id", "process_date"))

@@ -61,8 +61,9 @@ def fetch(requests: DataFrame, make_transport: TransportFactory, partitions: int
 
 
 def require_success(responses: DataFrame) -> None:
-    """Fail the load when any request did not answer 200."""
-    failed = responses.where(F.col("status") != 200).select("status").limit(1).collect()
+    """Fail the load when any request did not answer 200, or not at all.
+    Give it landed responses: fetched ones would send every request again."""
+    failed = responses.where(~F.col("status").eqNullSafe(200)).select("status").limit(1).collect()
     if failed:
         raise RuntimeError(f"feed request failed with status {failed[0][0]}")
 

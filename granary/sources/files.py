@@ -3,12 +3,14 @@
 Delimited text follows RFC 4180 quoting (a quote inside a field is doubled),
 keeps leading and trailing blanks, allows line breaks inside quoted fields and
 writes NULL as an explicit marker, so an empty string and NULL stay distinct
-through a round trip.
+through a round trip.  Text that reads like the marker gets a backslash in
+front, which reading takes away.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,10 +47,23 @@ def _text_options(sep: str, null_marker: str) -> dict[str, str]:
     }
 
 
+def _text_like_marker(df: DataFrame, pattern: str, change) -> DataFrame:
+    """``df`` with ``change`` applied to strings that match ``pattern``."""
+    columns = []
+    for field in df.schema.fields:
+        value = F.col("`" + field.name.replace("`", "``") + "`")
+        if isinstance(field.dataType, T.StringType):
+            value = F.when(value.rlike(pattern), change(value)).otherwise(value).alias(field.name)
+        columns.append(value)
+    return df.select(*columns)
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite",
                     null_marker: str = NULL_MARKER, header: bool = True) -> None:
     """Write text with a header line; NULL becomes ``null_marker``."""
-    (df.write.mode(mode)
+    marked = _text_like_marker(df, rf"^\\*{re.escape(null_marker)}(?![\s\S])",
+                               lambda text: F.concat(F.lit("\\"), text))
+    (marked.write.mode(mode)
        .options(**_text_options(sep, null_marker))
        .option("header", header)
        .option("emptyValue", '""')
@@ -64,7 +79,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, s
     ``multiLine`` lets quoted fields hold line breaks; such files are read
     whole per file, so writers should produce many moderate files.
     """
-    return (spark.read.schema(schema)
+    text = (spark.read.schema(schema)
             .options(**_text_options(sep, null_marker))
             .option("header", header)
             .option("multiLine", True)
@@ -73,6 +88,8 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, s
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
             .csv(path))
+    return _text_like_marker(text, rf"^\\+{re.escape(null_marker)}(?![\s\S])",
+                             lambda value: F.substr(value, F.lit(2)))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from granary.operators.range_join import match_rules
-from granary.sources.files import NULL_MARKER
+from granary.sources.files import NULL_MARKER, path_exists
 from granary.specs import ORDER_LINES
 
 ADJUSTED_COLUMNS = ["order_id", "product_id", "client_id", "order_quantity", "order_date"]
@@ -83,11 +83,15 @@ def preview_in_memory(stream: DataFrame, name: str, mode: str = "append") -> Str
     return stream.writeStream.format("memory").queryName(name).outputMode(mode).start()
 
 
-def publish_sink(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """A SQL view over a Parquet sink; it reads only committed files, so it
-    can be queried while the stream runs."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} USING parquet OPTIONS (path '{path}')")
-    return spark.table(name)
+def publish_sink(stream: DataFrame, name: str, path: str) -> None:
+    """Name the Parquet sink of ``stream`` in SQL, before the stream starts or
+    while it runs.  Every query by that name sees what has been committed by
+    then."""
+    spark = stream.sparkSession
+    if not path_exists(spark, path):
+        # A file without rows gives the columns until the first commit.
+        spark.createDataFrame([], stream.schema).write.parquet(path)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{path}`")
 
 
 def run_to_sink(stream: DataFrame, path: str, checkpoint: str) -> None:

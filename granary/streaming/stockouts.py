@@ -1,11 +1,8 @@
 """Out-of-stock event streams: running counts, daily windows and filters.
 
 Counts keep every late row in its own date or window, so no watermark can
-drop state.  Instead of re-emitting the whole result after every trigger,
-queries run in update mode and each micro-batch rewrites only the date
-partitions of the result table it changed (``upsert_partitions``).  The
-result is a table on shared storage that can be queried while the stream
-runs, and a replayed micro-batch writes the same rows again.
+drop state.  They run in update mode: each micro-batch emits only the counts
+it changed, which ``granary.streaming.upserts`` keeps and reads back.
 """
 
 from __future__ import annotations
@@ -15,12 +12,11 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from granary.functions.dates import parse_feed_date, utc_midnight
-from granary.session import ensure_checkpoint_dir
-from granary.sources.files import path_exists
 
+RUNNING_COUNT_SCHEMA = "date date, events bigint"
+WINDOW_COUNT_SCHEMA = "product_id bigint, window_start timestamp, window_end timestamp, events bigint"
 EVENT_SCHEMA = "landed_date date, product_id bigint, date string"
 COMPARISONS: dict[str, Callable[[Column, Column], Column]] = {
     "equal": operator.eq, "less": operator.lt, "greater": operator.gt,
@@ -41,15 +37,14 @@ def running_count(events: DataFrame) -> DataFrame:
 
 def window_count(events: DataFrame) -> DataFrame:
     """Events per product and one-day UTC window of the event date; rows
-    without a valid date are left out.  ``day``, the window's date, is kept
-    as a partitioning column for the result table."""
+    without a valid date are left out."""
     day = parse_feed_date(F.col("date"))
-    timed = (events.select("product_id", day.alias("day"), utc_midnight(day).alias("ts"))
+    timed = (events.select("product_id", utc_midnight(day).alias("ts"))
              .where(F.col("ts").isNotNull()))
-    return (timed.groupBy("product_id", "day", F.window("ts", "1 day"))
+    return (timed.groupBy("product_id", F.window("ts", "1 day"))
             .agg(F.count(F.lit(1)).alias("events"))
             .select("product_id", F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"), "events", "day"))
+                    F.col("window.end").alias("window_end"), "events"))
 
 
 def filter_products(events: DataFrame, product_id: int, comparison: str) -> DataFrame:
@@ -57,65 +52,3 @@ def filter_products(events: DataFrame, product_id: int, comparison: str) -> Data
     never match."""
     test = COMPARISONS[comparison](F.col("product_id"), F.lit(product_id))
     return events.where(test).select("landed_date", "product_id", "date")
-
-
-def upsert_partitions(updates: DataFrame, path: str, keys: list[str], partition: str) -> None:
-    """Replace the rows of ``keys`` in the table at ``path`` with ``updates``,
-    rewriting only the partitions the updates touch.  NULL key values match
-    each other.  The merged rows are checkpointed before the partitions they
-    came from are overwritten."""
-    spark = updates.sparkSession
-    ensure_checkpoint_dir(spark)
-    changed = updates.checkpoint()
-    touched = [r[0] for r in changed.select(partition).distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, path):
-        current = spark.read.schema(changed.schema).parquet(path)
-        in_touched = F.col(partition).isin([t for t in touched if t is not None])
-        if None in touched:
-            in_touched = in_touched | F.col(partition).isNull()
-        kept = current.where(in_touched).alias("old").join(
-            changed.select(*keys).alias("new"),
-            on=[F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys], how="left_anti")
-        merged = kept.unionByName(changed).checkpoint()
-    else:
-        merged = changed
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
-
-
-def start_upsert_sink(counts: DataFrame, path: str, checkpoint: str, keys: list[str],
-                      partition: str, available_now: bool = True,
-                      state_partitions: int | None = None) -> StreamingQuery:
-    """Run an aggregation in update mode, upserting each micro-batch.
-
-    ``state_partitions`` sets how many partitions hold the aggregation
-    state.  A stream fixes that number when it first starts and keeps it in
-    its checkpoint, so it is chosen here for the expected number of keys
-    rather than inherited from the session's batch shuffle setting."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(batch, path, keys, partition)
-
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    if state_partitions is None:
-        return writer.start()
-    spark = counts.sparkSession
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, before)
-
-
-def run_upsert(counts: DataFrame, path: str, checkpoint: str, keys: list[str], partition: str,
-               state_partitions: int | None = None) -> None:
-    query = start_upsert_sink(counts, path, checkpoint, keys, partition,
-                              state_partitions=state_partitions)
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()

@@ -146,18 +146,14 @@ def test_film_reports_on_hand_built_rows(spark):
          ("Kids", 3, 'for "-" - cities'), ("Kids", 3, 'for "a" - cities')], key=str)
 
 
-def test_rule_join_plans(spark):
+def test_rule_join_is_an_equi_join(spark):
     from granary.operators.range_join import match_rules
     orders = spark.createDataFrame([(1, 5.0, dt.date(2025, 2, 10))], "id int, q double, d date")
     rules = spark.createDataFrame([(9.0, 2.0, dt.date(2025, 2, 15), dt.date(2025, 2, 1))],
                                   "quantity_less_than double, quantity_greater_than double, "
                                   "date_less_than date, date_greater_than date")
-    small = match_rules(orders, rules, "q", "d")._jdf.queryExecution().executedPlan().toString()
-    binned = match_rules(orders, rules, "q", "d", broadcast_limit=0)
-    binned_plan = binned._jdf.queryExecution().optimizedPlan().toString()
-    assert "BroadcastNestedLoopJoin" in small
-    assert "Generate explode" in binned_plan and "_rule_day" in binned_plan
-    assert binned.count() == 1
+    plan = match_rules(orders, rules, "q", "d")._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 def test_landings_read_back_exactly(spark, data_root, scratch):
@@ -193,6 +189,7 @@ def test_rate_load_is_idempotent_and_reports_gaps(spark, data_root, scratch):
 
 def test_window_count_keeps_late_rows(spark, scratch):
     from granary.streaming import stockouts as stockout_streams
+    from granary.streaming.upserts import read_latest, run_upsert
     first = spark.createDataFrame([(dt.date(2025, 1, 6), 1, "2025-01-06"),
                                    (dt.date(2025, 1, 7), 1, "2025-01-07")],
                                   stockout_streams.EVENT_SCHEMA)
@@ -204,9 +201,10 @@ def test_window_count_keeps_late_rows(spark, scratch):
     def run():
         counts = stockout_streams.window_count(
             stockout_streams.read_event_stream(spark, f"{scratch}/in/*"))
-        stockout_streams.run_upsert(counts, f"{scratch}/out", f"{scratch}/chk",
-                                    ["product_id", "window_start"], "day", state_partitions=2)
-        return {(r.product_id, r.day): r.events for r in spark.read.parquet(f"{scratch}/out").collect()}
+        keys = ["product_id", "window_start"]
+        run_upsert(counts, f"{scratch}/out", f"{scratch}/chk", keys, state_partitions=2)
+        latest = read_latest(spark, f"{scratch}/out", keys, stockout_streams.WINDOW_COUNT_SCHEMA)
+        return {(r.product_id, r.window_start.date()): r.events for r in latest.collect()}
 
     assert run() == {(1, dt.date(2025, 1, 6)): 1, (1, dt.date(2025, 1, 7)): 1}
     late.coalesce(1).write.json(f"{scratch}/in/b")

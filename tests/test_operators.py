@@ -85,9 +85,18 @@ def test_rules_are_strict_and_repeat_for_overlaps(spark):
         (None, 1.0, D(2025, 3, 1), D(2025, 1, 1)),   # NULL bound never matches
         (6.0, 5.0, D(2025, 3, 1), D(2025, 1, 1)),    # empty quantity range
     ], RULES_DDL)
-    nested = rows(match_rules(orders, rules, "q", "d").select("id"))
-    by_day = rows(match_rules(orders, rules, "q", "d", broadcast_limit=0).select("id"))
-    assert nested == by_day == [(1,), (1,), (3,)]
+    assert rows(match_rules(orders, rules, "q", "d").select("id")) == [(1,), (1,), (3,)]
+
+
+def test_rules_of_any_length_match_as_by_brute_force(spark):
+    days = [D(1, 1, 1), D(1969, 12, 31), D(1970, 1, 2), D(2025, 2, 10), D(2025, 2, 11), D(2031, 1, 1), D(9999, 12, 30)]
+    bounds = [(a, b) for a in days for b in [*days, D(9999, 12, 31)]]
+    orders = spark.createDataFrame([(i, 5.0, d) for i, d in enumerate(days)], "id int, q double, d date")
+    rules = spark.createDataFrame([(9.0, 2.0, high, low) for low, high in bounds], RULES_DDL)
+    expected = sorted((i,) for i, d in enumerate(days) for low, high in bounds if low < d < high)
+    matched = match_rules(orders, rules, "q", "d")
+    assert matched.columns == orders.columns
+    assert rows(matched.select("id")) == expected
 
 
 def test_top_k_keeps_all_ties(spark):
