@@ -154,6 +154,15 @@ def file_view(spark: SparkSession, name: str, fmt: str, path: str, **options: st
     return spark.table(name)
 
 
+def merge_files(spark: SparkSession, path: str, target: str, partition_by: str | None = None) -> DataFrame:
+    """Copy the Parquet table at ``path`` to the new folder ``target`` in files
+    sized by the data (``spark.sql.adaptive.advisoryPartitionSizeInBytes``),
+    however many small ones it had.  A large partition keeps several files."""
+    keys = [partition_by] if partition_by else []
+    spark.read.parquet(path).hint("rebalance", *keys).write.partitionBy(*keys).parquet(target)
+    return spark.read.parquet(target)
+
+
 def replace_partitions(df: DataFrame, path: str, column: str,
                        values: Iterable[object] | None = None) -> None:
     """Replace the partitions of ``path`` that ``df`` holds, and empty the

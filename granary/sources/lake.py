@@ -37,6 +37,13 @@ class Lake:
         write_delimited(df, path)
         return path
 
+    def land_parquet(self, df: DataFrame, table: str, ds: dt.date) -> str:
+        """Land rows unchanged as Parquet under ``ds``, with their own types,
+        replacing an earlier landing of the same date only."""
+        path = self.landing_path(f"{table}_parquet", ds)
+        df.write.mode("overwrite").parquet(path)
+        return path
+
     def read_landing(self, spec: TableSpec, ds: dt.date) -> DataFrame:
         """A landing read back under the source schema (by position)."""
         return read_delimited(self.spark, self.landing_path(spec.name, ds), spec.schema)

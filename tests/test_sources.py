@@ -122,3 +122,39 @@ def test_convert_and_table_management(spark, scratch):
     assert spark.table("mgmt_test").count() == 0
     assert spark.table("mgmt_test").columns == ["id", "name"]
     drop_table(spark, "mgmt_test")
+
+
+def test_small_files_are_merged(spark, scratch):
+    from glob import glob
+
+    from granary.sources.files import merge_files
+    df = spark.range(100).selectExpr("id", "id % 2 AS part")
+    df.repartition(20).write.partitionBy("part").parquet(f"{scratch}/small")
+    merged = merge_files(spark, f"{scratch}/small", f"{scratch}/merged", "part")
+    assert sorted(merged.collect()) == sorted(df.collect())
+    assert len(glob(f"{scratch}/merged/part=*/*.parquet")) == 2 < len(glob(f"{scratch}/small/part=*/*.parquet"))
+    assert merge_files(spark, f"{scratch}/small", f"{scratch}/plain").count() == 100
+
+
+def test_parquet_landing_keeps_types_and_other_days(spark, scratch):
+    from granary.sources.lake import Lake
+    lake = Lake(spark, scratch)
+    df = spark.createDataFrame([(1, "\\N", dt.date(2025, 1, 1)), (2, None, None)], "id int, t string, d date")
+    first = lake.land_parquet(df, "things", dt.date(2025, 1, 1))
+    second = lake.land_parquet(df, "things", dt.date(2025, 1, 2))
+    lake.land_parquet(df.limit(1), "things", dt.date(2025, 1, 2))
+    assert spark.read.parquet(first).schema == df.schema
+    assert sorted(spark.read.parquet(first).collect()) == sorted(df.collect())
+    assert spark.read.parquet(second).count() == 1
+
+
+def test_json_is_read_without_a_schema_from_whole_files_and_several_paths(spark, scratch):
+    import os
+    for name, body in [("a", '{"v": 1}\n{"v": 2, "t": "x"}\n'), ("b", '{"v": 3}\n'), ("whole", '[\n{"v": 4},\n{"t": "y"}\n]')]:
+        os.mkdir(f"{scratch}/{name}")
+        with open(f"{scratch}/{name}/part.json", "w") as file:
+            file.write(body)
+    lines = read_json(spark, [f"{scratch}/a", f"{scratch}/b"])
+    assert sorted(map(tuple, lines.select("v", "t").collect())) == [(1, None), (2, "x"), (3, None)]
+    whole = read_json(spark, f"{scratch}/whole", multiline=True)
+    assert {tuple(r) for r in whole.select("v", "t").collect()} == {(4, None), (None, "y")}
