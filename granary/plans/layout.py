@@ -29,11 +29,12 @@ def distribute(df: DataFrame, table: str, keys: list[str], buckets: int, path: s
     """Store ``df`` as catalog table ``table`` at ``path``, hashed on ``keys``
     into ``buckets`` buckets and compressed; returns the stored table.
 
-    Rows are first hash-partitioned on the keys into a multiple of the bucket
-    count, which sends each task the rows of one bucket: the table gets
-    ``buckets * files_per_bucket`` files instead of one file per task and
-    bucket."""
-    df = df.repartition(buckets * files_per_bucket, *keys)
+    Rows are first gathered by bucket and by a share of it that depends on
+    all columns, so a bucket has at most ``files_per_bucket`` files and as many
+    tasks write it, also when most of its rows have the same key."""
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
+    share = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_bucket))
+    df = df.repartition(buckets * files_per_bucket, bucket, share)
     (df.write.mode("overwrite").format("parquet")
        .bucketBy(buckets, *keys).option("compression", codec).option("path", path)
        .saveAsTable(table))
@@ -45,14 +46,14 @@ def _table_name(prefix: str) -> str:
 
 
 def distribute_by_key(spark: SparkSession, source_dir: str, keys: list[str] | None = None,
-                      buckets: int = 8) -> DataFrame:
+                      buckets: int = 8, files_per_bucket: int = 4) -> DataFrame:
     """Source order lines stored bucketed on ``keys`` (default: client_id)
     and read back whole."""
     keys = keys or ["client_id"]
     root = new_lake(spark, "layout")
     orders = read_source(spark, source_dir, "order_lines")
     return distribute(orders, _table_name("order_lines_by_" + "_".join(keys)), keys, buckets,
-                      f"{root}/order_lines_bucketed")
+                      f"{root}/order_lines_bucketed", files_per_bucket=files_per_bucket)
 
 
 def amplify_rows(spark: SparkSession, source_dir: str, rounds: int = 4) -> DataFrame:

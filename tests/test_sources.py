@@ -158,3 +158,14 @@ def test_json_is_read_without_a_schema_from_whole_files_and_several_paths(spark,
     assert sorted(map(tuple, lines.select("v", "t").collect())) == [(1, None), (2, "x"), (3, None)]
     whole = read_json(spark, f"{scratch}/whole", multiline=True)
     assert {tuple(r) for r in whole.select("v", "t").collect()} == {(4, None), (None, "y")}
+
+
+def test_rows_of_one_key_are_written_by_several_tasks(spark, scratch):
+    from glob import glob
+
+    from granary.plans.layout import distribute
+    df = spark.range(1000).selectExpr("CAST(NULL AS INT) AS k", "id")
+    table = distribute(df, "one_key_table", ["k"], 4, f"{scratch}/t", files_per_bucket=4)
+    assert sorted(r.id for r in table.collect()) == list(range(1000))
+    assert 1 < len(glob(f"{scratch}/t/*.parquet")) <= 4
+    spark.sql("DROP TABLE one_key_table")
