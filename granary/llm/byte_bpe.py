@@ -3,8 +3,10 @@
 The token that ends a BPE encoding of a prefix depends only on the token
 before it, and two tokens may stand side by side exactly if merging their
 joined bytes gives them back.  The transducer's states hold the bytes whose
-tokens are still open; states and moves are built when a text first needs
-them.  A token is emitted as soon as no further byte can change it.
+tokens are still open.  A token is emitted as soon as no further byte can
+change it.  A move is built when texts need it for the second time: most moves
+of rare words are needed once, and merging the few bytes that are left costs
+less than building them.
 """
 
 from __future__ import annotations
@@ -33,9 +35,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 # Cached pieces, states and merge checks are dropped beyond these numbers and
 # built again when needed; results do not depend on them.
-MAX_PIECES = 400_000
-MAX_STATES = 250_000
-MAX_PAIRS = 400_000
+MAX_PIECES = 300_000
+MAX_STATES = 100_000
+MAX_PAIRS = 200_000
+# Longer rests always go through the states, as merging takes quadratic time.
+MERGED_BYTES = 32
 DECODE_TOKENS = 65_536
 
 
@@ -48,7 +52,8 @@ class _State:
 
     def __init__(self, open_: bytes, live: list[tuple[int, tuple]]):
         self.open, self.live = open_, live
-        self.moves: dict[int, tuple[_State, int | None]] = {}
+        # Empty for a move that was needed once and is not built yet.
+        self.moves: dict[int, tuple[_State, int | None] | tuple[()]] = {}
 
 
 class MergeTransducer:
@@ -127,10 +132,15 @@ class MergeTransducer:
             self._reset()
         if len(self.pairs) > MAX_PAIRS:
             self.pairs.clear()
-        state, out = self.initial, []
-        for byte in piece[:-1]:
+        state, out, last = self.initial, [], len(piece) - 1
+        for at, byte in enumerate(piece):
+            if at == last:
+                break
             move = state.moves.get(byte)
-            if move is None:
+            if not move:
+                if move is None and last - at < MERGED_BYTES and len(state.open) < MERGED_BYTES:
+                    state.moves[byte] = ()
+                    return [*out, *map(self.ranks.__getitem__, self.merged(state.open + piece[at:]))]
                 move = state.moves[byte] = self._move(state, byte)
             state, emitted = move
             if emitted is not None:
@@ -181,7 +191,8 @@ def _codec(lines: bytes) -> tuple[TextEncoder, dict[int, bytes]]:
 
 
 def _mapper(make: Callable[[], Callable], kind: pa.DataType):
-    """Replace the last column by ``make()``'s function of it."""
+    """Replace the last column by ``make()``'s function of it, a few rows at a
+    time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         change = make()
         for batch in batches:
@@ -226,10 +237,22 @@ def decode_texts(encoded: DataFrame, ranks: bytes) -> DataFrame:
     return both.mapInArrow(_mapper(_text_of(ranks), pa.string()), "doc_id bigint, token_ids binary, text string")
 
 
+def recode_texts(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``decode_texts`` of ``encode_texts`` in one pass, so that ids are decoded
+    by the worker that made them."""
+    encode, decode = _mapper(lambda: _codec(ranks)[0], pa.binary()), _mapper(_text_of(ranks), pa.string())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoded = encode(batches)
+        return decode(pa.RecordBatch.from_arrays([*b.columns, b.column(1)], names=["doc_id", "token_ids", "text"])
+                      for b in encoded)
+    return (docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("token_ids"))
+                .mapInArrow(run, "doc_id bigint, token_ids binary, text string"))
+
+
 def token_round_trip(spark, sf_dir: str) -> DataFrame:
     """Every document encoded and decoded again, with digests of ids and text."""
-    ranks = read_ranks()
-    done = decode_texts(encode_texts(read_source(spark, sf_dir, "documents"), ranks), ranks)
+    done = recode_texts(read_source(spark, sf_dir, "documents"), read_ranks())
     return done.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
                        F.sha2("token_ids", 256).alias("ids_sha256"),
                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

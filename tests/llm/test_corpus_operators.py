@@ -114,7 +114,8 @@ def test_byte_bpe_equals_the_reference_tokenizer(docs, nothing):
     for key, text, *_ in rows():
         ids = np.frombuffer(done[key][0], "<u4").tolist()
         assert ids == reference.encode_ordinary(text or "") and done[key][1] == (text or "")
-    assert byte_bpe.encode_texts(nothing, lines).count() == 0
+    assert by_key(byte_bpe.recode_texts(docs, lines)) == done
+    assert byte_bpe.encode_texts(nothing, lines).count() == byte_bpe.recode_texts(nothing, lines).count() == 0
 
 
 def test_decoder_waits_for_the_end_of_a_character():
