@@ -15,6 +15,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -92,9 +93,16 @@ def _fingerprint(keys: np.ndarray) -> np.ndarray:
 
 class WordTokenizer:
     """The tokenizer never looks past a space or line break, so each piece
-    between them is encoded once and its ids are reused."""
+    between them is encoded once and its ids are reused.  A mark that ends a
+    piece after a letter has ids of its own, so that a word with and without it
+    is encoded once, too."""
+
+    MARKS = frozenset(".,;:!?")
+    LETTERS = frozenset(ascii_letters)
 
     def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.pieces: dict[str, bytes] = {}
@@ -104,9 +112,13 @@ class WordTokenizer:
         if len(known) > MAX_PIECES:
             known.clear()
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split).difference(known))
-        for piece, done in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new = set().union(*split).difference(known)
+        marked = [p for p in new if p[-1:] in self.MARKS and p[-2:-1] in self.LETTERS]
+        whole = list(new.difference(marked).union([p[:-1] for p in marked], self.MARKS).difference(known))
+        for piece, done in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
             known[piece] = array("I", done.ids).tobytes()
+        for piece in marked:
+            known[piece] = known[piece[:-1]] + known[piece[-1]]
         return [np.frombuffer(b"".join([known[p] for p in pieces]), "<u4") for pieces in split]
 
 

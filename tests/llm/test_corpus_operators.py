@@ -140,6 +140,15 @@ def test_token_shards_return_every_document(docs, nothing, spark):
     assert [(r.doc_id, r.n_tokens) for r in got] == [(None, 1), (None, 2), (4, 2), (4, 3)]
 
 
+def test_words_with_marks_have_the_tokenizers_ids():
+    definition = token_shards.read_tokenizer()
+    reference = Tokenizer.from_str(definition)
+    reference.encode_special_tokens = True
+    texts = ["Stop. stop, STOP! it's. it' e.g., a.. ,a a?! .", "é. e\u0301. 3. x\u0301, don't; \u00a0a:\tb.\rc, <|endoftext|>.", ". , a."]
+    found = token_shards.WordTokenizer(definition).encode(texts)
+    assert [f.tolist() for f in found] == [reference.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_perfect_hash_fills_every_slot():
     keys = np.array(random.Random(1).sample(range(1 << 60), 3000), np.uint64)
     assert sorted(token_shards.PerfectHash.build(keys).slots(keys)) == list(range(3000))
