@@ -99,6 +99,13 @@ def test_equal_texts_keep_the_longest_then_the_smallest_key(docs, nothing, spark
     assert len(kept) == 101 and max(r.group_size for r in kept) == 200
 
 
+def test_equal_texts_stay_a_group_when_a_key_has_another_text_too(spark):
+    table = spark.createDataFrame([(1, "same words"), (2, "same words"), (1, "other words"), (None, "same words")],
+                                  "doc_id long, text string")
+    found = exact_copies.group_equal_texts(table).collect()
+    assert sorted((r.group_size, r.kept) for r in found) == [(1, True), (3, False), (3, False), (3, True)]
+
+
 def test_golomb_codes_return_the_values():
     for values in ([0], [5, 6, 7], [0, 1, 1 << 40, (1 << 62) + 3], sorted(random.Random(3).sample(range(1 << 50), 500))):
         values = np.array(values, np.uint64)
