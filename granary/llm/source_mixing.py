@@ -28,46 +28,80 @@ TEMPERATURE = 0.9
 KEEP_SHARE = 0.6
 TOPICS = 8
 TOPIC_WORDS = 256
-# Texts, about this many, from which topics are learned; all texts get one.
-TOPIC_SAMPLE = 4_000
 PASSES_PER_WRITE = 2
 TOLERANCE = 0.01
 MAX_WRITES = 6
 
 
-def word_profile(text: str | None) -> tuple[int, np.ndarray]:
-    """Number of words, and how they spread over hashed classes, damped and
-    of length 1; a text without words has zeros."""
+def word_profile(text: str | None) -> tuple[int, bytes]:
+    """Number of words, and how many fall in each of ``TOPIC_WORDS`` hashed
+    classes, as little-endian integers of the smallest width that holds them."""
     words = word_hashes(join_words(text, fold=True))
-    profile = np.sqrt(np.bincount((words >> np.uint64(40)).astype(np.int64) % TOPIC_WORDS, minlength=TOPIC_WORDS))
-    return len(words), profile / max(np.linalg.norm(profile), 1e-9)
-
-
-def fit_topics(texts: list[str | None], topics: int = TOPICS, passes: int = 20) -> np.ndarray:
-    """Topic centres from sample texts, by k-means on their word profiles."""
-    x = np.array([word_profile(t)[1] for t in texts]).reshape(len(texts), TOPIC_WORDS)
-    centres = x[np.linspace(0, len(x) - 1, topics).astype(int)] if len(x) else np.zeros((1, TOPIC_WORDS))
-    for _ in range(passes if len(x) else 0):
-        nearest = (x @ centres.T).argmax(1)
-        for k in range(topics):
-            if (nearest == k).any():
-                mean = x[nearest == k].mean(0)
-                centres[k] = mean / max(np.linalg.norm(mean), 1e-9)
-    return centres
+    counts = np.bincount((words >> np.uint64(40)).astype(np.int64) % TOPIC_WORDS, minlength=TOPIC_WORDS)
+    return len(words), counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+
 
+def directions(profiles: list[bytes]) -> np.ndarray:
+    """Word counts damped and scaled to length 1, a row per profile; texts
+    without words have zeros."""
+    x = np.zeros((len(profiles), TOPIC_WORDS))
+    widths = np.array([len(p) // TOPIC_WORDS for p in profiles], int)
+    for width in np.unique(widths):
+        rows = np.flatnonzero(widths == width)
+        x[rows] = np.frombuffer(b"".join(profiles[i] for i in rows), f"<u{width}").reshape(-1, TOPIC_WORDS)
+    x = np.sqrt(x)
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
-def assign_topics(docs: DataFrame, centres: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, source, lang, n_tokens, topic)`` per row; tokens are words."""
+
+def profile_words(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(doc_id, source, lang, n_tokens, profile)`` per row; tokens are words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [word_profile(t.as_py()) for t in batch.column(3)]
-            topic = [int((centres @ profile).argmax()) for _, profile in found]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array([n for n, _ in found], pa.int64()), pa.array(topic, pa.int32())],
-                names=["doc_id", "source", "lang", "n_tokens", "topic"])
+                [*batch.columns[:3], pa.array([n for n, _ in found], pa.int64()), pa.array([p for _, p in found], pa.binary())],
+                names=["doc_id", "source", "lang", "n_tokens", "profile"])
     return docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col("source").cast("string"), F.col("lang").cast("string"),
                        F.col(text).cast("string").alias("text")).mapInArrow(
-        run, "doc_id bigint, source string, lang string, n_tokens bigint, topic int")
+        run, "doc_id bigint, source string, lang string, n_tokens bigint, profile binary")
+
+
+def fit_topics(profiles: DataFrame, topics: int = TOPICS, passes: int = 20) -> np.ndarray:
+    """Topic centres by k-means on the word profiles of all texts.
+
+    Every task adds up its own rows, so that only sums reach the driver.  The
+    first centres are distinct profiles, picked by hash.
+    """
+    profiles = profiles.where("n_tokens > 0").select("profile")
+    first = profiles.distinct().orderBy(F.xxhash64("profile"), "profile").limit(topics).collect()
+    centres = directions([bytes(r.profile) for r in first]) if first else np.zeros((1, TOPIC_WORDS))
+
+    def add_up(centres: np.ndarray):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros_like(centres)
+            for batch in batches:
+                x = directions(batch.column(0).to_pylist())
+                sums += np.eye(len(centres))[(x @ centres.T).argmax(1)].T @ x
+            yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], names=["sums"])
+        return run
+    for _ in range(passes if first else 0):
+        parts = profiles.mapInArrow(add_up(centres), "sums binary").collect()
+        sums = sum(np.frombuffer(r.sums).reshape(centres.shape) for r in parts)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        before, centres = centres, np.where(length > 0, sums / np.maximum(length, 1e-9), centres)
+        if np.allclose(before, centres, rtol=0, atol=1e-9):
+            break
+    return centres
+
+
+def assign_topics(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``profiles`` with the nearest ``topic`` in place of the profile."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            topic = (directions(batch.column(4).to_pylist()) @ centres.T).argmax(1)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(topic, pa.int32())],
+                                             names=["doc_id", "source", "lang", "n_tokens", "topic"])
+    return profiles.mapInArrow(run, "doc_id bigint, source string, lang string, n_tokens bigint, topic int")
 
 
 def share_targets(cells: DataFrame, column: str, temperature: float = TEMPERATURE) -> DataFrame:
@@ -130,10 +164,9 @@ def sampling_plan(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
     only if their cell has none.  Rows that repeat a key are drawn together;
     rows with a null key all get the same draw.
     """
-    keyed = docs.select(F.substring(text, 1, 20_000).alias("text"), F.col(key).alias("doc_id"))
-    picked = keyed.where(_draw(seed + 1) < TOPIC_SAMPLE / max(keyed.count(), 1))
-    sample = sorted((r.place, r.text or "") for r in picked.select(F.xxhash64("doc_id").alias("place"), "text").collect())
-    known = Stage(assign_topics(docs, fit_topics([t for _, t in sample]), key, text), "topics").table
+    profiles = Stage(profile_words(docs, key, text), "profiles")
+    known = Stage(assign_topics(profiles.table, fit_topics(profiles.table)), "topics").table
+    profiles.drop()
     cells = Stage(known.groupBy(*MARGINALS).agg(F.sum("n_tokens").alias("tokens")), "cells").table
     raked = rake(cells, {c: share_targets(cells, c, temperature) for c in MARGINALS})
     ratio = F.coalesce(F.col("weight") / F.nullif("tokens", F.lit(0)), F.lit(0.0))

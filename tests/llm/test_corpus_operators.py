@@ -214,6 +214,19 @@ def test_sampling_plan_has_every_row(docs, nothing):
     assert source_mixing.sampling_plan(nothing).count() == 0
 
 
+def test_topics_are_learned_from_every_whole_text(spark):
+    # Two subjects; the second shows only after 20,000 characters of the first.
+    opening = "river stone " * 1_700
+    table = spark.createDataFrame([(i, "s", "en", "river stone " * 20 if i % 2 else opening + "cloud engine " * 9_000)
+                                   for i in range(40)], "doc_id long, source string, lang string, text string")
+    profiles = source_mixing.profile_words(table).repartition(5).cache()
+    centres = source_mixing.fit_topics(profiles, topics=2)
+    every = source_mixing.directions([bytes(r.profile) for r in profiles.collect()])
+    assert len(centres) == 2 and (every @ centres.T).max(1) == pytest.approx(1)
+    found = source_mixing.assign_topics(profiles, centres).collect()
+    assert len({(r.doc_id % 2, r.topic) for r in found}) == len({r.topic for r in found}) == 2
+
+
 def test_archive_keeps_payloads_once_and_records_exactly(spark):
     pages = spark.createDataFrame([(1, "http://a/", "<p>é</p>"), (2, "http://b/", "<p>é</p>"), (3, None, None),
                                    (4, "x\r\ny", ""), (5, "http://c/", "own")], "page_id bigint, url string, html string")
