@@ -24,12 +24,12 @@ MARGINALS = ["source", "lang", "topic"]
 # Targets are the present shares to this power: below 1 large groups give way
 # to small ones.
 TEMPERATURE = 0.9
-# Share of all tokens that the sample should have.
-KEEP_SHARE = 0.6
 TOPICS = 8
 TOPIC_WORDS = 256
 PASSES_PER_WRITE = 2
 TOLERANCE = 0.01
+# Part of the sample that may be lacking because cells are too small.
+LACKING = 0.001
 MAX_WRITES = 6
 
 
@@ -110,9 +110,10 @@ def share_targets(cells: DataFrame, column: str, temperature: float = TEMPERATUR
     return cells.groupBy(column).agg(F.pow(F.sum("tokens").cast("double"), F.lit(temperature)).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float = KEEP_SHARE) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float | None = None) -> DataFrame:
     """``cells`` with a ``weight`` whose sums over each column in ``targets``
-    meet that column's target shares of ``keep_share`` of all tokens.
+    meet that column's target shares of ``keep_share`` of all tokens; without
+    it, of as many tokens as the raked proportions allow (see ``fill``).
 
     A cell never weighs more than the tokens it has; where a target asks for
     more, it is met as nearly as that allows.  Passes end when every target is
@@ -121,7 +122,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float = KE
     combination.  A value without a target, or with one of 0, gets no weight.
     """
     keys = cells.columns
-    budget = keep_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    budget = (1.0 if keep_share is None else keep_share) * (cells.agg(F.sum("tokens")).first()[0] or 0)
     table = cells.withColumn("weight", F.col("tokens").cast("double"))
     for column, target in targets.items():
         total = target.agg(F.sum("target")).first()[0] or 1.0
@@ -136,7 +137,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float = KE
     for _ in range(MAX_WRITES):
         table = stage.table
         for column in list(targets) * PASSES_PER_WRITE:
-            table = table.withColumn("weight", F.least(F.col("tokens"), F.col("weight") * factor(column)))
+            wanted = F.col("weight") * factor(column)
+            table = table.withColumn("weight", wanted if keep_share is None else F.least(F.col("tokens"), wanted))
         before, stage = stage, Stage(table, "cells")
         before.drop()
         misses = stage.table.select([factor(c).alias(f"off_{i}") for i, c in enumerate(targets)])
@@ -145,7 +147,22 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float = KE
         if miss <= TOLERANCE or last - miss <= TOLERANCE:
             break
         last = miss
-    return stage.table.select(*keys, "weight")
+    raked = stage.table.select(*keys, "weight")
+    return fill(raked) if keep_share is None else raked
+
+
+def fill(raked: DataFrame) -> DataFrame:
+    """Weights that add up to all tokens, scaled down in whole percent until
+    the cells have what they should weigh.
+
+    Cells may lack ``LACKING`` of the sample in all: else a single document
+    of a rare kind would decide how much of everything else is kept.
+    """
+    scaled = {percent: F.col("weight") * (percent / 100) for percent in range(1, 101)}
+    lacking = raked.agg(F.sum("weight").alias("all"),
+                        *[F.sum(F.greatest(w - F.col("tokens"), F.lit(0.0))).alias(str(p)) for p, w in scaled.items()]).first()
+    most = max((p for p in scaled if (lacking[str(p)] or 0.0) <= LACKING * p / 100 * (lacking["all"] or 0.0)), default=1)
+    return raked.withColumn("weight", F.least(F.col("tokens"), scaled[most]))
 
 
 def _draw(seed: int) -> Column:
@@ -154,11 +171,13 @@ def _draw(seed: int) -> Column:
 
 
 def sampling_plan(docs: DataFrame, key: str = "doc_id", text: str = "text", temperature: float = TEMPERATURE,
-                  seed: int = 17) -> DataFrame:
+                  seed: int = 17, keep_share: float | None = None) -> DataFrame:
     """``(doc_id, source, lang, topic, n_tokens, probability, sampled)`` per
     row.
 
     A document's probability is its cell's raked share of the cell's tokens.
+    The sample is as large as the raked proportions allow, or has ``keep_share``
+    of all tokens.
     Null sources and languages are groups
     of their own.  Texts without words have no tokens and a probability of 0
     only if their cell has none.  Rows that repeat a key are drawn together;
@@ -168,7 +187,7 @@ def sampling_plan(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
     known = Stage(assign_topics(profiles.table, fit_topics(profiles.table)), "topics").table
     profiles.drop()
     cells = Stage(known.groupBy(*MARGINALS).agg(F.sum("n_tokens").alias("tokens")), "cells").table
-    raked = rake(cells, {c: share_targets(cells, c, temperature) for c in MARGINALS})
+    raked = rake(cells, {c: share_targets(cells, c, temperature) for c in MARGINALS}, keep_share)
     ratio = F.coalesce(F.col("weight") / F.nullif("tokens", F.lit(0)), F.lit(0.0))
     chances = raked.select(*[F.col(c).alias(f"of_{c}") for c in MARGINALS], ratio.alias("probability"))
     same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in MARGINALS]

@@ -207,6 +207,22 @@ def test_raked_weights_meet_all_targets(spark):
     assert all(0 <= r.weight <= r.tokens for r in raked)
 
 
+def test_samples_are_as_large_as_the_targets_allow(spark):
+    cells = spark.createDataFrame([("a", "x", 6000), ("a", "y", 2000), ("b", "x", 1500), ("b", "y", 500), ("c", "x", 1)],
+                                  "source string, lang string, tokens bigint")
+
+    def kept(**shares):
+        targets = {"source": spark.createDataFrame(list(shares.items()), "source string, target double")}
+        raked = source_mixing.rake(cells, targets).collect()
+        assert all(0 <= r.weight <= r.tokens for r in raked)
+        return {s: sum(r.weight for r in raked if r.source == s) for s in "abc"}
+    assert sum(kept(a=8000.0, b=2000.0, c=1.0).values()) == pytest.approx(10_001)
+    # Source b has 2,000 tokens for a quarter; the one token of c holds nobody back.
+    scarce = kept(a=0.749, b=0.25, c=0.001)
+    assert sum(scarce.values()) == pytest.approx(8_000, rel=0.02)
+    assert scarce["b"] / sum(scarce.values()) == pytest.approx(0.25, rel=0.02)
+
+
 def test_sampling_plan_has_every_row(docs, nothing):
     plan = source_mixing.sampling_plan(docs).collect()
     assert sorted(r.doc_id for r in plan) == sorted(k for k, *_ in rows())
