@@ -10,38 +10,50 @@ from pyspark.sql import functions as F
 
 from granary.llm.byte_bpe import encode_texts, read_ranks
 from granary.llm.exact_copies import group_equal_texts
-from granary.llm.quality import ACCEPT_FROM, score_documents, train
+from granary.llm.quality import accepted_documents, train
 from granary.llm.shingle_join import similar_documents
-from granary.llm.source_mixing import sampling_plan
+from granary.llm.source_mixing import draw, sampling_plan
 from granary.llm.staging import Stage
 from granary.sources.files import read_source
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_id`` of its own for every row, also where
+    ``doc_id`` repeats or is null.  Row ids ascend with ``doc_id``, nulls last;
+    they are settled once the result is written."""
+    order = [F.asc_nulls_last("doc_id"), F.asc("row_id")]
+    return (docs.withColumn("row_id", F.monotonically_increasing_id())
+                .repartitionByRange(*order).sortWithinPartitions(*order)
+                .withColumn("row_id", F.monotonically_increasing_id()))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the listed ids; rows without an id stay."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose ``row_id`` is a ``doc_id`` of ``dropped``."""
+    return docs.join(dropped.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(docs.columns)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    model = train(docs, read_source(spark, sf_dir, "labels"))
-    return _without(docs, score_documents(docs, model).where(F.col("score") < ACCEPT_FROM))
+    """Documents that the quality classifier accepts, with row ids for the
+    stages that follow."""
+    return accepted_documents(numbered(docs), train(docs, read_source(spark, sf_dir, "labels")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, group_equal_texts(docs).where("not kept"))
+    return _without(docs, group_equal_texts(docs, "row_id").where("not kept"))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate component."""
-    return _without(docs, similar_documents(docs).where("doc_id <> component_id"))
+    return _without(docs, similar_documents(docs, "row_id").where("doc_id <> component_id"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics meet their target
     shares of the tokens."""
-    return _without(docs, sampling_plan(docs).where("not sampled"))
+    chances = sampling_plan(docs, "row_id").select(F.col("doc_id").alias("row_id"), "probability")
+    # Row ids can differ between runs; the draws should not.
+    return docs.join(chances, "row_id").where(draw("doc_id", "text") < F.col("probability")).select(docs.columns)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -118,6 +118,15 @@ def score_documents(docs: DataFrame, model: QualityModel, key: str = "doc_id", t
                 .mapInArrow(run, "doc_id bigint, score double"))
 
 
+def accepted_documents(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose own text scores ``ACCEPT_FROM`` or more."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = model.scorer()
+        for batch in batches:
+            yield batch.filter(pa.array([bool(score([t.as_py()])[0] >= ACCEPT_FROM) for t in batch.column(text)], pa.bool_()))
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark, sf_dir: str) -> DataFrame:
     """Quality score and decision for every document."""
     docs = read_source(spark, sf_dir, "documents")

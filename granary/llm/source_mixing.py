@@ -165,9 +165,9 @@ def fill(raked: DataFrame) -> DataFrame:
     return raked.withColumn("weight", F.least(F.col("tokens"), scaled[most]))
 
 
-def _draw(seed: int) -> Column:
-    """A repeatable number from 0 to below 1 for each document."""
-    return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 53)) / F.lit(float(1 << 53))
+def draw(*by: str, seed: int = 17) -> Column:
+    """A number from 0 to below 1, the same for rows that agree in ``by``."""
+    return F.pmod(F.xxhash64(F.lit(seed), *by), F.lit(1 << 53)) / F.lit(float(1 << 53))
 
 
 def sampling_plan(docs: DataFrame, key: str = "doc_id", text: str = "text", temperature: float = TEMPERATURE,
@@ -192,7 +192,7 @@ def sampling_plan(docs: DataFrame, key: str = "doc_id", text: str = "text", temp
     chances = raked.select(*[F.col(c).alias(f"of_{c}") for c in MARGINALS], ratio.alias("probability"))
     same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in MARGINALS]
     return known.join(chances, same).select("doc_id", *MARGINALS, "n_tokens", "probability",
-                                            (_draw(seed) < F.col("probability")).alias("sampled"))
+                                            (draw("doc_id", seed=seed) < F.col("probability")).alias("sampled"))
 
 
 def source_mix(spark, sf_dir: str) -> DataFrame:
