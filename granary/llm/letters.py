@@ -8,4 +8,6 @@ from pyspark.sql import functions as F
 
 def ascii_lower(text: Column) -> Column:
     """A-Z as a-z, every other character as it is."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    # Spark lower-cases plain ASCII much faster than it translates.
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))

@@ -2,10 +2,13 @@
 inverted index.
 
 The index is made of segments, each over some of the documents.  A segment
-lists, ordered by term, every place where a term stands; the first posting of a
-document also holds all its words.  A phrase is looked up by its two rarest
-terms: their postings, moved back by the terms' places in the phrase, must name
-the same start.  The document's own words then confirm the match.
+keeps together all places where a term stands; the first posting of a document
+also holds its text.  A phrase is looked up by its two rarest terms: their
+postings, moved back by the terms' places in the phrase, must name the same
+start.  The document's own words then confirm the match.
+
+What is looked up is written before it meets the index, so that Spark knows its
+size and broadcasts it only while it is small.
 """
 
 from __future__ import annotations
@@ -14,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.llm.letters import ascii_lower
+from granary.llm.sieve import sift
 from granary.llm.staging import Stage
 from granary.sources.files import read_source
 
 PHRASE_WORDS = 10
-RAREST_TERMS = 2
 # Everything of ASCII but digits and small letters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -35,64 +38,77 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Sta
     number of the document's own, also where keys repeat or are null) and
     ``place``, counted from 0.
 
-    The row at place 0 has the document's ``doc_id`` and all its ``words``.  A
-    text without words has that row only, with a null term.
+    The row at place 0 also has the document's ``doc_id``, ``text`` and
+    ``n_words``; elsewhere these are null.  A text without words has that row
+    only, with a null term.
     """
-    words = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("doc_id"),
-                        split_words(F.col(text)).alias("words"))
-    places = words.select("row", "doc_id", "words", F.posexplode_outer("words").alias("place", "term"))
-    first = F.coalesce("place", F.lit(0)) == 0
-    return Stage(places.select(F.xxhash64("term").alias("term_order"), "term", "row", F.coalesce("place", F.lit(0)).alias("place"),
-                               F.when(first, F.col("doc_id")).alias("doc_id"), F.when(first, F.col("words")).alias("words"))
-                       .sortWithinPartitions("term_order"), "phrase-index")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("doc_id"),
+                        F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), split_words(F.col(text)).alias("words"))
+    places = texts.select("row", "doc_id", "text", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("place", "term"))
+    place = F.coalesce("place", F.lit(0))
+    return Stage(places.select("term", "row", place.alias("place"), *(F.when(place == 0, F.col(c)).alias(c) for c in ("doc_id", "text", "n_words")))
+                       .sortWithinPartitions(F.xxhash64("term")), "phrase-index")
 
 
 def cut_phrases(items: DataFrame, key: str = "item_id", text: str = "text", size: int = PHRASE_WORDS) -> DataFrame:
-    """``(item_id, phrase)``: every run of ``size`` words of each text, or all
+    """``(item_id, words)``: every run of ``size`` words of each text, or all
     words where there are fewer.  Texts without words have no phrase."""
-    words = items.select(F.col(key).alias("item_id"), split_words(F.col(text)).alias("words")).where("size(words) > 0")
+    texts = items.select(F.col(key).alias("item_id"), split_words(F.col(text)).alias("words")).where("size(words) > 0")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
-    return (words.select("item_id", "words", F.explode(starts).alias("start"))
-                 .select("item_id", F.slice("words", F.col("start"), size).alias("phrase")).distinct())
+    return (texts.select("item_id", "words", F.explode(starts).alias("start"))
+                 .select("item_id", F.slice("words", F.col("start"), size).alias("words")).distinct())
+
+
+def number_phrases(phrases: DataFrame) -> DataFrame:
+    """``(phrase, terms)``: the distinct ``words`` of ``phrases`` under numbers."""
+    return Stage(phrases.select(F.col("words").alias("terms")).distinct()
+                        .select(F.monotonically_increasing_id().alias("phrase"), "terms"), "phrases").table
 
 
-def _rarest_terms(index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``(phrase, term, offset, lists)``: the rarest terms of each phrase that
-    the documents can hold, and how many such terms the phrase has."""
-    terms = phrases.select("phrase", F.posexplode("phrase").alias("offset", "term"))
-    counts = (index.select("term").join(terms.select("term").distinct(), "term")
-                   .groupBy("term").agg(F.count("*").alias("frequency")))
+def rarest_terms(index: DataFrame, phrases: DataFrame, count: int) -> DataFrame:
+    """``(phrase, term, offset, lists)``: the ``count`` rarest terms of each
+    phrase and how many those are, as a phrase can have fewer.  Phrases with a
+    term that no document has are left out."""
+    terms = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
+    frequency = (index.select("term").join(terms.select("term").distinct(), "term")
+                      .groupBy("term").agg(F.count("*").alias("frequency")))
     own = Window.partitionBy("phrase")
     # A term that stands twice in a phrase is looked up by its first place.
-    known = (terms.groupBy("phrase", "term").agg(F.min("offset").alias("offset")).join(counts, "term", "left")
-                  .withColumn("missing", F.max(F.col("frequency").isNull()).over(own)).where("not missing")
-                  .withColumn("rank", F.row_number().over(own.orderBy("frequency", "offset"))).where(F.col("rank") <= RAREST_TERMS))
-    return known.select("phrase", "term", "offset", F.max("rank").over(own).alias("lists"))
+    ranked = (terms.groupBy("phrase", "term").agg(F.min("offset").alias("offset")).join(frequency, "term", "left")
+                   .withColumn("missing", F.max(F.col("frequency").isNull()).over(own)).where("not missing")
+                   .withColumn("rank", F.row_number().over(own.orderBy("frequency", "offset"))).where(F.col("rank") <= count))
+    return Stage(ranked.select("phrase", "term", "offset", F.max("rank").over(own).alias("lists")), "rarest-terms").table
+
+
+def _words_of(index: DataFrame, found: DataFrame) -> DataFrame:
+    """``(row, words)`` of the documents in ``found``, and of a few more."""
+    texts = index.where("n_words > 0").select("row", "text")
+    return sift(texts, "row", found, "row").select("row", split_words(F.col("text")).alias("words"))
 
 
 def exact_matches(index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``(row, start, phrase)`` wherever a document has the words of a phrase
-    side by side; ``phrases`` has distinct arrays of words."""
-    lists = (index.select("term", "row", "place").join(_rarest_terms(index, phrases), "term")
+    """``(row, start, phrase, size)`` wherever a document has the terms of a
+    phrase side by side; ``phrases`` as ``number_phrases`` gives them."""
+    lists = (index.select("term", "row", "place").join(rarest_terms(index, phrases, 2), "term")
                   .select("row", (F.col("place") - F.col("offset")).alias("start"), "phrase", "lists").where("start >= 0"))
-    starts = (lists.groupBy("row", "start", "phrase").agg(F.count("*").alias("found"), F.first("lists").alias("lists"))
-                   .where("found = lists").select("row", "start", "phrase"))
-    texts = index.where("words is not null").select("row", "words")
-    return (texts.join(starts, "row").where(F.slice("words", F.col("start") + 1, F.size("phrase")) == F.col("phrase"))
-                 .select("row", "start", "phrase"))
+    starts = Stage(lists.groupBy("row", "start", "phrase", "lists").count().where("count = lists")
+                        .select("row", "start", "phrase"), "phrase-starts").table
+    return (_words_of(index, starts).join(starts, "row").join(phrases, "phrase")
+                 .where(F.slice("words", F.col("start") + 1, F.size("terms")) == F.col("terms"))
+                 .select("row", "start", "phrase", F.size("terms").alias("size")))
 
 
 def near_matches(index: DataFrame, phrases: DataFrame, distance: int) -> DataFrame:
-    """``(row, place, phrase)`` wherever all words of a phrase stand, in any
+    """``(row, place, phrase)`` wherever all terms of a phrase stand, in any
     order, at most ``distance`` words from its rarest one, which is at
     ``place``."""
-    rarest = (_rarest_terms(index, phrases).join(index.groupBy("term").agg(F.count("*").alias("frequency")), "term")
-              .groupBy("phrase").agg(F.min_by("term", F.struct("frequency", "offset")).alias("term")))
-    places = index.select("term", "row", "place").join(rarest, "term").select("row", "place", "phrase")
+    places = (index.select("term", "row", "place").join(rarest_terms(index, phrases, 1), "term")
+                   .select("row", "place", "phrase"))
+    places = Stage(places, "phrase-places").table
     low = F.greatest(F.col("place") - distance, F.lit(0))
     around = F.slice("words", low + 1, F.col("place") - low + distance + 1)
-    return (index.where("words is not null").select("row", "words").join(places, "row")
-                 .where(F.size(F.array_except("phrase", around)) == 0).select("row", "place", "phrase"))
+    return (_words_of(index, places).join(places, "row")
+                 .join(phrases, "phrase").where(F.size(F.array_except("terms", around)) == 0).select("row", "place", "phrase"))
 
 
 def find_items(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
@@ -105,17 +121,19 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = PHRASE_WORDS) -> D
     without an id, which is then left out of the list, do no harm.
     """
     index = build_index(docs).table
-    phrases = Stage(cut_phrases(items, size=size), "phrases").table
-    found = Stage(exact_matches(index, phrases.select("phrase").distinct()), "phrase-matches").table
+    cut = Stage(cut_phrases(items, size=size), "item-phrases").table
+    phrases = number_phrases(cut)
+    found = Stage(exact_matches(index, phrases), "phrase-matches").table
 
     own = Window.partitionBy("row").orderBy("start", "end")
     before = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
-    spans = found.select("row", "start", (F.col("start") + F.size("phrase")).alias("end")).distinct()
+    spans = found.select("row", "start", (F.col("start") + F.col("size")).alias("end")).distinct()
     hits = (spans.select("row", F.greatest(F.col("end") - F.greatest("start", F.coalesce(before, F.lit(0))), F.lit(0)).alias("new"))
                  .groupBy("row").agg(F.sum("new").alias("n_hit")))
-    listed = (found.select("row", "phrase").distinct().join(phrases, "phrase")
-                   .groupBy("row").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
-    return (index.where("words is not null").select("row", "doc_id", F.size("words").cast("bigint").alias("n_words"))
+    owners = cut.join(phrases, F.col("words") == F.col("terms")).select("phrase", F.col("item_id").cast("string").alias("item"))
+    listed = (found.select("row", "phrase").distinct().join(owners, "phrase")
+                   .groupBy("row").agg(F.sort_array(F.collect_set("item")).alias("item_ids")))
+    return (index.where("n_words is not null").select("row", "doc_id", F.col("n_words").cast("bigint").alias("n_words"))
                  .join(hits, "row", "left").join(listed, "row", "left")
                  .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
                          F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))

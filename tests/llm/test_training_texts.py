@@ -128,8 +128,8 @@ def test_near_matches_hold_all_words_close_by(spark):
     docs = spark.createDataFrame([(1, "red big house stands here"), (2, "house so far away from anything red and big"), (3, "big red")],
                                  "doc_id bigint, text string")
     index = phrase_index.build_index(docs).table
-    phrases = spark.createDataFrame([(["big", "red", "house"],)], "phrase array<string>")
-    keys = {r.row: r.doc_id for r in index.where("words is not null").collect()}
+    phrases = phrase_index.number_phrases(spark.createDataFrame([(["big", "red", "house"],)], "words array<string>"))
+    keys = {r.row: r.doc_id for r in index.where("place = 0").collect()}
     assert [keys[r.row] for r in phrase_index.near_matches(index, phrases, 2).collect()] == [1]
     assert sorted(keys[r.row] for r in phrase_index.near_matches(index, phrases, 8).collect()) == [1, 2]
 
