@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.operators.nesting import attach_nested, flatten, nest_sorted
@@ -136,6 +136,27 @@ A_CITIES = 'for "a" - cities'
 DASH_CITIES = 'for "-" - cities'
 
 
+def rental_time_by_category(t: FilmTables) -> DataFrame:
+    """Days that films of each category were out, for customers in cities like
+    'a%' and in cities like '%-%'; a city may count in both.
+
+    The time from ``rental_date`` to ``return_date`` is exact to the microsecond
+    and NULL when either is missing; a sum over no time at all is NULL.  Times are
+    added per copy and customer before any join.
+    """
+    cities = (_customer_cities(t).select("customer_id", F.col("city").like("a%").alias("is_a"), F.col("city").like("%-%").alias("is_dash"))
+              .where("is_a or is_dash"))
+    elapsed = F.unix_micros(F.col("return_date").cast("timestamp")) - F.unix_micros(F.col("rental_date").cast("timestamp"))
+    per_pair = t.rental.groupBy("inventory_id", "customer_id").agg(F.sum(elapsed.cast("decimal(20,0)")).alias("time"))
+    rated = (per_pair.join(cities, "customer_id").groupBy("inventory_id", "is_a", "is_dash").agg(F.sum("time").alias("time"))
+                     .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
+                     .join(_film_categories(t), "film_id").where("category_name is not null"))
+
+    def days(flag: str) -> Column:
+        return F.sum(F.when(F.col(flag), F.col("time"))).cast("double") / 86_400_000_000
+    return rated.groupBy("category_name").agg(days("is_a").alias("days_a_cities"), days("is_dash").alias("days_dash_cities"))
+
+
 def top_category_by_city_pattern(t: FilmTables) -> DataFrame:
     """For cities like 'a%' and cities like '%-%', the categories with the
     largest rental duration summed over rentals; a city may count in both.

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from granary.functions.dates import as_date
 from granary.functions.json_bodies import is_json_object, rate_fields, symbol_map
 from granary.session import new_lake
-from granary.sources.feeds import TransportFactory, fetch, rate_requests, require_success
-from granary.sources.files import read_source
+from granary.sources.feeds import TransportFactory, failed_requests, fetch, log_requests, rate_requests
+from granary.sources.files import read_source, replace_partitions
 from granary.sources.lake import Lake
 
 RATE_COLUMNS = ["currency_base", "currency", "rate_date", "rate_month", "rate"]
@@ -30,28 +30,34 @@ FACT_RATE_SCHEMA = ("currency_base string, currency string, rate_month int, rate
                     "rate_date date")
 
 
-def parse_bodies(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split responses into parsed rows and rows whose body is not one
-    complete JSON object (HTML, truncated text), kept raw for quarantine."""
+def parse_bodies(responses: DataFrame, *more: str) -> tuple[DataFrame, DataFrame]:
+    """Split responses into parsed rows, with ``more`` of their columns, and
+    rows whose body is not one complete JSON object (HTML, truncated text), kept
+    raw for quarantine."""
     ok = is_json_object(F.col("body"))
     parsed = (responses.where(ok)
-              .select("response_id", "request_date", "symbol", "status",
+              .select("response_id", "request_date", "symbol", "status", *more,
                       *rate_fields(F.col("body"))))
     rejected = responses.where(~ok).select("response_id", "body")
     return parsed, rejected
 
 
-def valid_rates(parsed: DataFrame) -> DataFrame:
-    """Rates of requested symbols from successful, current answers."""
+def accepted_rates(parsed: DataFrame, *more: str) -> DataFrame:
+    """Rates of requested symbols from successful, current answers, one row per
+    answer, with ``more`` of the answers' columns."""
     rate = F.try_element_at("rates", F.col("symbol"))
     return (parsed
             .where((F.col("status") == 200) & F.coalesce(F.col("success"), F.lit(False))
                    & (F.col("body_date") == F.col("request_date")))
             .select(F.col("base").alias("currency_base"), F.col("symbol").alias("currency"),
                     F.col("request_date").alias("rate_date"),
-                    F.month("request_date").alias("rate_month"), rate.alias("rate"))
-            .where(F.col("rate").isNotNull())
-            .dropDuplicates())
+                    F.month("request_date").alias("rate_month"), rate.alias("rate"), *more)
+            .where(F.col("rate").isNotNull()))
+
+
+def valid_rates(parsed: DataFrame) -> DataFrame:
+    """``accepted_rates`` with equal rows kept once."""
+    return accepted_rates(parsed).dropDuplicates()
 
 
 def clean_rates(responses: DataFrame, days: list[dt.date]) -> DataFrame:
@@ -108,18 +114,53 @@ def load_rates(responses: DataFrame, lake: Lake, days: list[dt.date],
     return missing
 
 
+def land_answers(answers: DataFrame, lake: Lake) -> DataFrame:
+    """Log every answer, and land for each request date and currency the newest
+    successful one (status 200, latest ``fetched_at``, then ``response_id``).  A
+    repeated request replaces an earlier landing, a failed one never does.
+    Requests for the latest rate have no date, which is a value of its own.
+    Returns the landed answers of the dates asked for."""
+    mine = log_requests(answers, lake, "rate_requests")
+    asked = mine.select("request_date").distinct()
+    log = lake.read("bronze", "rate_requests").where("status = 200")
+    again = log.join(asked.toDF("asked_date"), F.col("request_date").eqNullSafe(F.col("asked_date")), "left_semi")
+    newest = F.max_by(F.struct("response_id", "status", "fetched_at", "body"), F.struct("fetched_at", "response_id"))
+    landed = again.groupBy("request_date", "symbol").agg(newest.alias("newest")).select("request_date", "symbol", "newest.*")
+    replace_partitions(landed, lake.path("bronze", "rate_answers"), "request_date")
+    return lake.read("bronze", "rate_answers").join(asked.toDF("asked_date"),
+                                                    F.col("request_date").eqNullSafe(F.col("asked_date")), "left_semi")
+
+
+def load_answers(answers: DataFrame, lake: Lake) -> DataFrame:
+    """Land answers as they came, load silver and ``fact_currency_rate`` from
+    what was landed, and report per request date and currency: how many answers
+    came and failed, the landed one, and its rate."""
+    landed = land_answers(answers, lake)
+    days = [r[0] for r in landed.select("request_date").distinct().collect() if r[0] is not None]
+    load_rates(landed, lake, days)
+    rate = read_fact(lake).where(F.col("rate_date").isin(days)).select(
+        F.col("rate_date").alias("request_date"), F.col("currency").alias("symbol"), "rate")
+    asked = (answers.groupBy("request_date", "symbol")
+                    .agg(F.count("*").alias("requests"),
+                         F.count_if(~F.col("status").eqNullSafe(200)).alias("failed_requests")))
+    same = F.col("request_date").eqNullSafe(F.col("landed_date")) & F.col("symbol").eqNullSafe(F.col("landed_symbol"))
+    kept = landed.select(F.col("request_date").alias("landed_date"), F.col("symbol").alias("landed_symbol"), "response_id", "body")
+    return (asked.join(kept, same, "left").join(rate, ["request_date", "symbol"], "left")
+                 .select("request_date", "symbol", "requests", "failed_requests", "response_id", "body", "rate"))
+
+
 def fetch_and_load(lake: Lake, days: list[dt.date], symbols: list[str], base: str,
                    make_transport: TransportFactory, partitions: int = 8) -> list[tuple]:
     """Ask the feed once for each listed day and currency, land the whole
-    responses with their status, and load them.  A request that fails ends
-    the run before any silver or gold table changes; currencies without a
-    rate are returned."""
+    answers, and load the successful ones.  Currencies without a rate are
+    returned; failed requests are named in an error once the others are loaded,
+    and keep what an earlier run loaded for them."""
     days = sorted({as_date(d) for d in days})
-    responses = fetch(rate_requests(lake.spark, days, symbols, base), make_transport, partitions)
-    lake.replace_days(responses, "bronze", "fetched_rates", "request_date", days)
-    landed = lake.read("bronze", "fetched_rates").where(F.col("request_date").isin(days))
-    require_success(landed)
-    return load_rates(landed.withColumn("response_id", F.xxhash64("request_date", "symbol", "base")), lake, days)
+    fetched = fetch(rate_requests(lake.spark, days, symbols, base), make_transport, partitions)
+    answers = log_requests(fetched.withColumn("response_id", F.xxhash64("request_date", "symbol", "base")), lake, "fetched_rates")
+    missing = load_rates(land_answers(answers.drop("run_id"), lake), lake, days)
+    failed_requests(answers, ["request_date", "symbol"])
+    return missing
 
 
 def read_silver(lake: Lake) -> DataFrame:
@@ -174,6 +215,11 @@ def rate_body_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     return parsed
 
 
+def rate_feed_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land every answer of the rate feed and load the rates that it holds."""
+    return load_answers(_responses(spark, source_dir), Lake(spark, new_lake(spark, "rates")))
+
+
 def silver_rates_day(spark: SparkSession, source_dir: str, ds: dt.date | None = None) -> DataFrame:
     """Flatten one request day (default: the newest) into silver rates."""
     responses = _responses(spark, source_dir)
@@ -258,6 +304,18 @@ WHERE request_date IS NOT NULL
 EXCEPT
 SELECT rate_date, currency FROM ({RATE_ROWS_SQL}) r
 """
+RATE_FEED_LOAD_SQL = f"""
+WITH asked AS (SELECT request_date, symbol, count(*) AS requests,
+                      count(*) FILTER (WHERE status IS DISTINCT FROM 200) AS failed_requests
+               FROM rate_responses GROUP BY 1, 2),
+landed AS (SELECT * FROM rate_responses WHERE status = 200
+           QUALIFY row_number() OVER (PARTITION BY request_date, symbol ORDER BY fetched_at DESC, response_id DESC) = 1)
+SELECT a.request_date, a.symbol, a.requests, a.failed_requests, l.response_id, l.body,
+       (SELECT CAST(json_extract(p.j, '$.rates.' || p.symbol) AS DECIMAL(16,6)) FROM ({RATE_PARSED_SQL}) p
+        WHERE p.response_id = l.response_id AND p.success AND p.body_date = p.request_date
+          AND json_type(p.j, '$.rates.' || p.symbol) IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'INTEGER')) AS rate
+FROM asked a LEFT JOIN landed l ON l.request_date IS NOT DISTINCT FROM a.request_date AND l.symbol = a.symbol
+"""
 CURRENCY_SYMBOL_LOOKUP_SQL = """
 WITH valid AS (
   SELECT fetched_at, j FROM (

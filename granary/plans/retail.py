@@ -211,22 +211,37 @@ def load_retail_day(sources: Mapping[str, DataFrame], lake: Lake, ds: dt.date) -
     rebuild the dimensions and replace the order day in silver orders and
     ``fact_order``.  Running a date again gives the same tables."""
     ds = as_date(ds)
-    day = day_before(ds)
     report = LoadReport(ds=ds)
     run_concurrently([lambda: land_snapshots(lake, sources, ds),
                       lambda: land_order_day(lake, sources[ORDER_LINES.name], ds)])
-    _clean_snapshots(lake, report, {spec.name: lake.read_landing(spec, ds) for spec in SNAPSHOT_SPECS})
+    _load_landed(lake, report, ds, lake.read_landing(ORDER_LINES, ds), [day_before(ds)])
+    return report
+
+
+def load_retail_days(sources: Mapping[str, DataFrame], lake: Lake, runs: list[dt.date]) -> LoadReport:
+    """The daily loads of many run dates in one: each order day is landed under
+    its own run date by one write, the master tables under the last."""
+    report = LoadReport(ds=max(runs))
+    orders = sources[ORDER_LINES.name].select(*ORDER_LINES.source_columns)
+    run_concurrently([lambda: land_snapshots(lake, sources, report.ds),
+                      lambda: lake.land_days(orders, ORDER_LINES.name, F.date_add("order_date", 1), runs)])
+    landed = lake.read_landings(ORDER_LINES).where(F.col("ingest_date").isin(runs)).drop("ingest_date")
+    _load_landed(lake, report, report.ds, landed, [day_before(ds) for ds in runs])
+    return report
+
 
+def _load_landed(lake: Lake, report: LoadReport, ds: dt.date, orders: DataFrame, days: list[dt.date]) -> None:
+    """Clean the landings to silver, replace the order days in the fact and
+    rebuild the dimensions."""
+    _clean_snapshots(lake, report, {spec.name: lake.read_landing(spec, ds) for spec in SNAPSHOT_SPECS})
     read = Observation("orders_read")
-    cleaned, written = _observed(clean_orders(lake.read_landing(ORDER_LINES, ds), read_rows=read),
-                                 "orders_written")
-    lake.replace_days(cleaned, "silver", "orders", "order_date", [day])
+    cleaned, written = _observed(clean_orders(orders, read_rows=read), "orders_written")
+    lake.replace_days(cleaned, "silver", "orders", "order_date", days)
     report.record(ORDER_LINES.name, read, written)
 
-    day_orders = read_silver_orders(lake).where(F.col("order_date") == F.lit(day))
-    lake.replace_days(fact_order(day_orders), "gold", "fact_order", "order_date", [day])
+    loaded = read_silver_orders(lake).where(F.col("order_date").isin(days))
+    lake.replace_days(fact_order(loaded), "gold", "fact_order", "order_date", days)
     _rebuild_dimensions(lake, report)
-    return report
 
 
 def rebuild_silver(sources: Mapping[str, DataFrame], lake: Lake) -> LoadReport:

@@ -14,13 +14,15 @@ dates is one Spark job, not one job per date.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions.dates import as_date, days_before, parse_feed_date
 from granary.session import new_lake
-from granary.sources.feeds import TransportFactory, date_requests, fetch, require_success, stockout_events
+from granary.sources.feeds import (STOCKOUT_PAYLOAD_SCHEMA, TransportFactory, date_requests, failed_requests, fetch,
+                                   log_requests, stockout_events)
 from granary.sources.files import read_source, replace_partitions
 from granary.sources.lake import Lake
 
@@ -73,17 +75,42 @@ def load_stockouts(events: DataFrame, lake: Lake, days: list[dt.date]) -> None:
     lake.replace_days(fact, "gold", "fact_out_of_stock", "process_date", days)
 
 
-def fetch_and_load(lake: Lake, days: list[dt.date], make_transport: TransportFactory,
-                   partitions: int = 8) -> None:
-    """Ask the feed once for each listed day, land the whole responses with
-    their status, and load them.  A request that fails ends the run before
-    any silver or gold table changes."""
+def request_and_load(lake: Lake, days: list[dt.date], send: Callable[[DataFrame], DataFrame],
+                     report_only: bool = False) -> DataFrame:
+    """Ask the feed once for each listed day and load what it answers.
+
+    ``send`` turns rows with a ``request_date`` into the same rows with
+    ``status`` and ``body``.  Every answer is logged whole before it is parsed.
+    The landing, silver and fact rows of a day are replaced only if its request
+    succeeded with a JSON array; other days keep what they had and stop nobody.
+    Returns per day its status, the length of the array and the fact rows now
+    there.  Failed days are named in an error at the end, unless the caller wants
+    the report only.
+    """
     days = sorted({as_date(d) for d in days})
-    responses = fetch(date_requests(lake.spark, days), make_transport, partitions)
-    lake.replace_days(responses, "bronze", "stockout_responses", "request_date", days)
-    landed = lake.read("bronze", "stockout_responses").where(F.col("request_date").isin(days))
-    require_success(landed)
-    load_stockouts(stockout_events(landed), lake, days)
+    answers = log_requests(send(date_requests(lake.spark, days)), lake, "stockout_requests")
+    elements = F.size(F.from_json("body", STOCKOUT_PAYLOAD_SCHEMA))
+    answers = (date_requests(lake.spark, days).join(answers, "request_date", "left")
+               .withColumn("elements", F.when((F.col("status") == 200) & (elements >= 0), elements).cast("bigint")))
+    good = [r[0] for r in answers.where("elements is not null").select("request_date").collect()]
+    if good:
+        lake.replace_days(answers.select("status", "body", "request_date"), "bronze", "stockout_responses", "request_date", good)
+        landed = lake.read("bronze", "stockout_responses").where(F.col("request_date").isin(good))
+        load_stockouts(stockout_events(landed), lake, good)
+    if not report_only:
+        unread = F.when(F.col("elements").isNull() & (F.col("status") == 200), F.lit(None).cast("int")).otherwise(F.col("status"))
+        failed_requests(answers.withColumn("status", unread), ["request_date"])
+    loaded = (read_fact(lake) if lake.exists("gold", "fact_out_of_stock") else lake.spark.createDataFrame([], STOCKOUT_SCHEMA))
+    counts = (loaded.where(F.col("process_date").isin(days)).groupBy(F.col("process_date").alias("request_date"))
+                    .agg(F.count("*").alias("fact_rows")))
+    return (answers.join(counts, "request_date", "left")
+                   .select("request_date", "status", "elements", F.coalesce("fact_rows", F.lit(0)).alias("fact_rows")))
+
+
+def fetch_and_load(lake: Lake, days: list[dt.date], make_transport: TransportFactory,
+                   partitions: int = 8) -> DataFrame:
+    """``request_and_load`` over a web service."""
+    return request_and_load(lake, days, lambda requests: fetch(requests, make_transport, partitions))
 
 
 def read_silver(lake: Lake) -> DataFrame:

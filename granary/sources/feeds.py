@@ -14,12 +14,16 @@ factory, so tests inject a fake one and production passes a real client.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.functions.json_bodies import number_map
+from granary.sources.lake import Lake
+
 Transport = Callable[[dict], tuple[int, str]]
 TransportFactory = Callable[[], Transport]
 
@@ -60,12 +64,21 @@ def fetch(requests: DataFrame, make_transport: TransportFactory, partitions: int
     return requests.repartition(partitions).mapInPandas(run, out_schema)
 
 
-def require_success(responses: DataFrame) -> None:
-    """Fail the load when any request did not answer 200, or not at all.
-    Give it landed responses: fetched ones would send every request again."""
-    failed = responses.where(~F.col("status").eqNullSafe(200)).select("status").limit(1).collect()
+def log_requests(responses: DataFrame, lake: Lake, table: str) -> DataFrame:
+    """Add responses, failed ones too, to the log of all requests at bronze
+    ``table``, and return those of this run from there.  Reading them again thus
+    sends no request a second time."""
+    run_id = uuid.uuid4().hex
+    lake.append(responses.withColumn("run_id", F.lit(run_id)), "bronze", table, partition_by="run_id")
+    return lake.read("bronze", table).where(F.col("run_id") == run_id)
+
+
+def failed_requests(responses: DataFrame, names: list[str]) -> None:
+    """Raise an error that names every request without a status of 200."""
+    failed = responses.where(~F.col("status").eqNullSafe(200)).select(*names, "status").distinct().orderBy(*names).collect()
     if failed:
-        raise RuntimeError(f"feed request failed with status {failed[0][0]}")
+        raise RuntimeError("feed requests failed: " + "; ".join(
+            f"{', '.join(str(r[n]) for n in names)} (status {r.status})" for r in failed))
 
 
 def stockout_events(responses: DataFrame) -> DataFrame:
@@ -87,7 +100,9 @@ def read_rate_archive(spark: SparkSession, root: str) -> DataFrame:
     parts = F.split(path, "/")
     folder = F.element_at(parts, -2)
     name = F.element_at(parts, -1)
-    rates = F.from_json(F.col("value"), "map<string,double>")
+    # A value that is no number costs only itself.
+    whole = F.concat(F.lit('{"rates":'), F.col("value"), F.lit("}"))
+    rates = F.map_filter(number_map(whole, "rates"), lambda _, rate: rate.isNotNull())
     return (files.select(
                 F.when(folder.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
                        F.try_to_date(folder, "yyyy-MM-dd")).alias("request_date"),

@@ -59,12 +59,15 @@ def _text_like_marker(df: DataFrame, pattern: str, change) -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite",
-                    null_marker: str = NULL_MARKER, header: bool = True) -> None:
-    """Write text with a header line; NULL becomes ``null_marker``."""
+                    null_marker: str = NULL_MARKER, header: bool = True, partition_by: str | None = None) -> None:
+    """Write text with a header line; NULL becomes ``null_marker``.  With
+    ``partition_by``, overwriting replaces only the values that ``df`` holds."""
     marked = _text_like_marker(df, rf"^\\*{re.escape(null_marker)}(?![\s\S])",
                                lambda text: F.concat(F.lit("\\"), text))
-    (marked.write.mode(mode)
-       .options(**_text_options(sep, null_marker))
+    writer = marked.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+    (writer.options(**_text_options(sep, null_marker))
        .option("header", header)
        .option("emptyValue", '""')
        .option("ignoreLeadingWhiteSpace", False)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.sources.files import path_exists, read_delimited, replace_partitions, write_delimited
@@ -37,6 +37,16 @@ class Lake:
         write_delimited(df, path)
         return path
 
+    def land_days(self, df: DataFrame, table: str, day: Column, days: list[dt.date]) -> None:
+        """``land`` for many dates at once: each row under the date that ``day``
+        gives, if it is among ``days``."""
+        dated = df.withColumn(INGEST_COLUMN, day).where(F.col(INGEST_COLUMN).isin(days))
+        write_delimited(dated, self.path("bronze", table), partition_by=INGEST_COLUMN)
+        found = {r[0] for r in dated.select(INGEST_COLUMN).distinct().collect()}
+        for ds in sorted(set(days) - found):
+            if path_exists(self.spark, self.landing_path(table, ds)):
+                self.land(df.limit(0), table, ds)
+
     def land_parquet(self, df: DataFrame, table: str, ds: dt.date) -> str:
         """Land rows unchanged as Parquet under ``ds``, with their own types,
         replacing an earlier landing of the same date only."""

@@ -53,9 +53,11 @@ def write_changes(changes: DataFrame, batch_id: int, path: str, keys: list[str],
 
 
 def start_upsert_sink(counts: DataFrame, path: str, checkpoint: str, keys: list[str],
-                      available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
+                      available_now: bool = True, state_partitions: int | None = None,
+                      name: str | None = None) -> StreamingQuery:
     """Run an aggregation in update mode and keep its changes at ``path``,
     which belongs to this checkpoint: a new checkpoint needs a new path.
+    ``name`` is a view of the whole newest result, renewed by every micro-batch.
 
     ``state_partitions`` sets how many partitions hold the aggregation
     state.  A stream fixes that number when it first starts and keeps it in
@@ -63,8 +65,15 @@ def start_upsert_sink(counts: DataFrame, path: str, checkpoint: str, keys: list[
     rather than inherited from the session's batch shuffle setting."""
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in counts.schema)
 
+    def show() -> None:
+        if name:
+            read_latest(counts.sparkSession, path, keys, schema).createOrReplaceTempView(name)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, batch_id, path, keys, schema)
+        show()
+
+    show()
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -82,9 +91,9 @@ def start_upsert_sink(counts: DataFrame, path: str, checkpoint: str, keys: list[
 
 
 def run_upsert(counts: DataFrame, path: str, checkpoint: str, keys: list[str],
-               state_partitions: int | None = None) -> None:
+               state_partitions: int | None = None, name: str | None = None) -> None:
     """Process what has arrived and stop."""
-    query = start_upsert_sink(counts, path, checkpoint, keys, state_partitions=state_partitions)
+    query = start_upsert_sink(counts, path, checkpoint, keys, state_partitions=state_partitions, name=name)
     query.awaitTermination()
     if query.exception():
         raise query.exception()

@@ -89,12 +89,45 @@ def test_stockout_feed_asks_once_per_day(spark, scratch, status):
         stockouts.fetch_and_load(lake, days, _transport(f"{scratch}/log", answer))
         assert sorted(map(tuple, stockouts.read_fact(lake).collect())) == [(7, d) for d in days]
     else:
-        with pytest.raises(RuntimeError):
+        with pytest.raises(RuntimeError, match="2025-01-02"):
             stockouts.fetch_and_load(lake, days, _transport(f"{scratch}/log", answer))
-        assert not lake.exists("silver", "stockouts")
+        assert sorted(map(tuple, stockouts.read_fact(lake).collect())) == [(7, days[0])]
     assert _requests(f"{scratch}/log") == {"2025-01-01": 1, "2025-01-02": 1}
 
 
+def test_a_failed_request_keeps_the_earlier_landing(spark, scratch):
+    lake, days = Lake(spark, f"{scratch}/lake"), [dt.date(2025, 1, d) for d in (1, 2, 3)]
+
+    # Made-up answers: all good, then one error, one broken body and one new list.
+    def first(requests):
+        return requests.selectExpr("request_date", "200 as status", """'[{"product_id": 1, "date": "' || request_date || '"}]' as body""")
+
+    def second(requests):
+        return requests.selectExpr("request_date", "if(day(request_date) = 1, 503, 200) as status",
+                                   """if(day(request_date) = 2, 'oops', '[{"product_id": 2, "date": "2025-01-03"}, {}]') as body""")
+    stockouts.request_and_load(lake, days, first)
+    report = stockouts.request_and_load(lake, days, second, report_only=True)
+    assert sorted(map(tuple, report.collect())) == [(days[0], 503, None, 1), (days[1], 200, None, 1), (days[2], 200, 2, 1)]
+    assert sorted(map(tuple, stockouts.read_fact(lake).collect())) == [(1, days[0]), (1, days[1]), (2, days[2])]
+    assert lake.read("bronze", "stockout_requests").count() == 6
+
+
+def test_a_repeated_rate_request_replaces_only_by_success(spark, scratch):
+    lake = Lake(spark, f"{scratch}/lake")
+    schema = "response_id bigint, request_date date, symbol string, fetched_at timestamp, status int, body string"
+
+    def answer(number, status, rate, day=dt.date(2025, 1, 1)):
+        body = f'{{"success": true, "base": "EUR", "date": "2025-01-01", "rates": {{"USD": {rate}}}}}'
+        return number, day, "USD", dt.datetime(2025, 1, 1, number), status, body
+    load = [[answer(1, 200, 1.5), answer(2, 500, 9), answer(3, 200, 7, None)], [answer(4, 500, 9)], [answer(5, 200, 2.5)]]
+    found = []
+    for rows in load:
+        report = rates.load_answers(spark.createDataFrame(rows, schema), lake)
+        found.append(sorted((r.request_date is None, r.requests, r.failed_requests, r.response_id, r.rate and float(r.rate))
+                            for r in report.collect()))
+    assert found == [[(False, 2, 1, 1, 1.5), (True, 1, 0, 3, None)], [(False, 1, 1, 1, 1.5)], [(False, 1, 0, 5, 2.5)]]
+
+
 def test_rate_feed_asks_once_per_day_and_currency(spark, scratch):
     os.mkdir(f"{scratch}/log")
     lake, day = Lake(spark, f"{scratch}/lake"), dt.date(2025, 1, 1)

@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from granary.plans import exports, layout, rates, reports, retail, stockouts
-from granary.quality import checks
+from granary.plans import baskets, catch_up, exports, histories, layout, rates, reports, retail, stockouts
+from granary.quality import checks, names
 from tests.oracle import assert_same, duckdb_over
 
 CASES = [
@@ -54,6 +54,14 @@ CASES = [
     (reports.quantity_square_plus_one_columns, reports.QUANTITY_SQUARE_PLUS_ONE_SQL),
     (reports.store_units_by_area, reports.STORE_UNITS_BY_AREA_SQL),
     (rates.rate_gaps, rates.RATE_GAPS_SQL),
+    (rates.rate_feed_load, rates.RATE_FEED_LOAD_SQL),
+    (baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (histories.stockout_spells, histories.STOCKOUT_SPELLS_SQL),
+    (histories.stockout_lost_units, histories.STOCKOUT_LOST_UNITS_SQL),
+    (histories.rate_series, histories.RATE_SERIES_SQL),
+    (histories.store_demand_forecast, histories.STORE_DEMAND_FORECAST_SQL),
+    (names.master_names, names.MASTER_NAMES_SQL),
+    (catch_up.lakehouse_catch_up, catch_up.LAKEHOUSE_CATCH_UP_SQL),
     (checks.table_row_counts, checks.TABLE_ROW_COUNTS_SQL),
     (checks.order_column_profile, checks.COLUMN_PROFILE_SQL),
     (checks.mart_key_check, checks.KEY_CHECK_SQL),

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from granary.sources.feeds import date_requests, fetch, rate_requests, require_success, stockout_events
+from granary.sources.feeds import date_requests, failed_requests, fetch, rate_requests, stockout_events
 from granary.sources.files import (read_avro, read_delimited, read_json, replace_partitions,
                                    write_avro, write_delimited, write_json_lines)
 from granary.sources.jdbc import day_query
@@ -70,12 +70,12 @@ def test_fetch_with_fake_transport(spark):
     days = [dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 2)]
     landed = fetch(date_requests(spark, days), make_transport, partitions=2)
     assert landed.count() == 2
-    require_success(landed)
+    failed_requests(landed, ["request_date"])
     events = stockout_events(landed)
     assert events.count() == 4
     failing = fetch(date_requests(spark, [dt.date(2025, 1, 3)]), make_transport, partitions=1)
     with pytest.raises(RuntimeError):
-        require_success(failing)
+        failed_requests(failing, ["request_date"])
 
 
 def test_rate_requests_cover_every_date_and_symbol(spark):
@@ -93,7 +93,7 @@ def test_rate_archive_tree(spark, scratch):
     # Made-up archive files for the test: bare {code: rate} objects.
     import os
     for folder, name, body in [("2021-06-20", "USD_EUR.json", '{"USD": 1.19}'),
-                               ("2021-06-20", "GBP_EUR.json", '{"GBP": 0.86, "XYZ": 2}'),
+                               ("2021-06-20", "GBP_EUR.json", '{"GBP": 0.86, "XYZ": 2, "BAD": "n/a", "NIL": null}'),
                                ("latest", "USD_EUR.json", '{"USD": 1.2}')]:
         os.makedirs(f"{scratch}/arch/{folder}", exist_ok=True)
         with open(f"{scratch}/arch/{folder}/{name}", "w") as fh:
