@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from granary.llm.wordhash import mix
 
-PACK_HASHES = 2_000_000
+# Small lots keep the rows, and what a task holds at a time, small.
+PACK_HASHES = 250_000
 PACKED = "bucket int, ids binary, counts binary, sizes binary, hashes binary"
 PACKED_SCHEMA = pa.schema([("bucket", pa.int32()), ("ids", pa.binary()), ("counts", pa.binary()),
                            ("sizes", pa.binary()), ("hashes", pa.binary())])
@@ -42,7 +43,7 @@ def _packer(hashes: Callable[[str | None], np.ndarray], buckets: int, with_sizes
         values = np.concatenate(found)
         owner = (values >> np.uint64(20)) % np.uint64(buckets)
         order = np.argsort(owner.astype(np.uint16 if buckets < 65536 else np.uint32), kind="stable")
-        docs = np.repeat(np.arange(len(keys)), sizes)[order]
+        docs = np.repeat(np.arange(len(keys), dtype=np.int32), sizes)[order]
         values, owner = values[order], owner[order]
         for start, length in zip(*runs(owner)):
             part = docs[start:start + length]

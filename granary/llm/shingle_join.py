@@ -11,8 +11,10 @@ each, the *prefix*.  The join runs in these steps:
 3. Documents with the same set become one class, and classes with the same
    prefix and size one group.
 4. Groups that share a prefix shingle, directly or over others, form a
-   cluster.  Clusters are split into pairs of blocks of bounded size, groups
-   are expanded to their classes, and exact overlaps confirm the links.
+   cluster.  Clusters are split into pairs of blocks of bounded size.
+5. Within a pair of blocks, groups meet over their prefix shingles.  Pairs of
+   groups whose sizes differ too much are dropped; the others are expanded to
+   their classes, and exact overlaps confirm the links.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from granary.sources.files import read_source
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 _COUNTED = "block int, ids binary, counts binary, sizes binary, hashes binary, seen binary"
 _PROFILE = ("doc_id bigint, n_shingles bigint, set_key binary, prefix array<bigint>, shingles binary")
@@ -115,41 +117,67 @@ def _profile(percent: int):
     return profile
 
 
-def similar_pairs(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each set the later ones whose overlap reaches ``percent`` of the
-    union, from an inverted list of members."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    values, member = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(member, kind="stable")
-    holders, start = owner[order], np.searchsorted(member[order], np.arange(len(values) + 1))
-    at = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
-    for i in range(len(sets)):
-        mine = member[at[i]:at[i + 1]]
-        lists = [holders[start[m]:start[m + 1]] for m in mine[start[mine + 1] - start[mine] > 1]]
-        if lists:
-            common = np.bincount(np.concatenate(lists), minlength=len(sets))
-            common[: i + 1] = 0
-            yield i, np.flatnonzero((common > 0) & (100 * common >= percent * (sizes[i] + sizes - common)))
+def near_groups(prefixes: list[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each group, itself and the later ones that share a prefix shingle and
+    whose size allows an overlap of ``percent`` of the union."""
+    owner = np.repeat(np.arange(len(prefixes)), [len(p) for p in prefixes])
+    _, shingle = np.unique(np.concatenate(prefixes), return_inverse=True)
+    order = np.argsort(shingle, kind="stable")
+    holders, start = owner[order], np.searchsorted(shingle[order], np.arange(shingle.max() + 2))
+    at = np.concatenate(([0], np.cumsum([len(p) for p in prefixes])))
+    for i in range(len(prefixes)):
+        met = np.unique(np.concatenate([holders[start[s]:start[s + 1]] for s in shingle[at[i]:at[i + 1]]]))
+        met = met[met >= i]
+        yield i, met[100 * np.minimum(sizes[met], sizes[i]) >= percent * np.maximum(sizes[met], sizes[i])]
+
+
+def join_groups(sizes: np.ndarray, prefixes: list[bytes], sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For every class the first one that it is linked with, directly or over
+    others.  Classes already linked are not compared again."""
+    groups: dict[tuple[int, bytes], list[int]] = {}
+    for i, key in enumerate(zip(sizes.tolist(), prefixes)):
+        groups.setdefault(key, []).append(i)
+    members = [np.array(m) for m in groups.values()]
+    lengths = np.array([len(s) for s in sets])
+    ends = np.cumsum(lengths)
+    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    root, held = np.arange(len(sets)), np.zeros(shingle.max() + 1, bool)
+    for g, near in near_groups([np.frombuffer(p, np.int64) for _, p in groups], np.array([n for n, _ in groups]), percent):
+        expanded = np.concatenate([members[k] for k in near])
+        for i in members[g]:
+            others = expanded[root[expanded] != root[i]]
+            if not len(others):
+                continue
+            mine = shingle[ends[i] - lengths[i]:ends[i]]
+            held[mine] = True
+            common = np.array([np.count_nonzero(held[shingle[ends[k] - lengths[k]:ends[k]]]) for k in others])
+            held[mine] = False
+            linked = others[100 * common >= percent * (sizes[i] + sizes[others] - common)]
+            if len(linked):
+                roots = np.unique(root[np.append(linked, i)])
+                root[np.isin(root, roots)] = roots[0]
+        if not root.any():
+            break
+    return root
 
 
 def _confirm(percent: int):
     def confirm(table: pa.Table) -> pa.Table:
-        table = table.select(["class_id", "n_shingles", "shingles"])
-        ids = table.column(0).to_numpy()
-        sizes = table.column(1).to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in table.column(2).to_pylist()]
-        root = np.arange(len(ids))
-        for i, found in similar_pairs(sets, sizes, percent):
-            roots = np.unique(root[np.append(found, i)])
-            if len(roots) > 1:
-                root[np.isin(root, roots)] = roots[0]
-                if not root.any():
-                    break
+        ids, sizes = table.column("class_id").to_numpy(), table.column("n_shingles").to_numpy()
+        sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+        prefixes = [np.asarray(p, np.int64).tobytes() for p in table.column("prefix").to_pylist()]
+        root = join_groups(sizes, prefixes, sets, percent)
         linked = root != np.arange(len(ids))
         return pa.table({"a": ids[linked], "b": ids[root[linked]]})
     return confirm
 
 
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([len(shingle_set(t.as_py())) for t in batch.column(0)], pa.int64())],
+                                         names=["n_shingles"])
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` per document.
@@ -157,8 +185,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     A-Z count as a-z.  Documents link when their sets of five-word shingles
     overlap by ``percent`` of their union or more; ``component_id`` is the
     smallest id reachable over links.  Null and blank texts have no shingles
-    and link with nothing.  Rows that repeat a key count as one document, rows
-    without a key are left out, and other columns are ignored.
+    and link with nothing.  Rows that repeat a key count as one document; rows
+    without a key have their size and no component.  Other columns are ignored.
     """
     spark = docs.sparkSession
     parts = shuffle_partitions(spark)
@@ -179,7 +207,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     groups = single.groupBy("group_key").agg(F.min("class_id").alias("group_id"))
     clustered = (single.join(groups, "group_key").join(near, F.col("group_id") == F.col("node"), "left")
-                       .select("class_id", "n_shingles", "shingles",
+                       .select("class_id", "n_shingles", "prefix", "shingles",
                                F.coalesce("component", "group_id").alias("cluster")))
     load = (clustered.groupBy("cluster").agg(F.count("*").alias("n"), F.sum(F.octet_length("shingles") / 8).alias("weight"))
                      .where("n > 1").select("cluster", F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int").alias("blocks")))
@@ -187,14 +215,16 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     pairs = (clustered.join(load, "cluster").withColumn("mine", mine)
                       .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                       .select("cluster", F.least("mine", other).alias("low"), F.greatest("mine", other).alias("high"),
-                              "class_id", "n_shingles", "shingles"))
+                              "class_id", "n_shingles", "prefix", "shingles"))
     links = pairs.groupBy("cluster", "low", "high").applyInArrow(_confirm(percent), "a bigint, b bigint")
     found = connected_components(links)
 
     labelled = (members.join(found, F.col("class_id") == F.col("node"), "left")
                        .select("doc_id", F.coalesce("component", "class_id").alias("component_id")))
+    nameless = docs.where(F.col(key).isNull()).select(F.col(text).cast("string")).mapInArrow(_sizes, "n_shingles bigint")
     return (profiles.select("doc_id", "n_shingles").join(labelled, "doc_id", "left")
-                    .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+                    .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+                    .unionByName(nameless, allowMissingColumns=True))
 
 
 def near_duplicate_documents(spark, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ and extra columns whose names clash with the operators' own."""
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -73,6 +74,33 @@ def test_near_duplicates_match_brute_force(docs, nothing):
     assert by_key(shingle_join.similar_documents(docs.union(docs)))[3] == (len(sets[3]), 1)
 
 
+def test_near_duplicates_keep_rows_without_an_id(spark):
+    table = spark.createDataFrame([(None, words(30, 1)), (None, None), (4, words(30, 1))], "doc_id bigint, text string")
+    found = sorted(map(tuple, shingle_join.similar_documents(table).collect()), key=str)
+    assert found == [(4, 26, 4), (None, 0, None), (None, 26, None)]
+
+
+def test_groups_of_near_copies_link_over_shared_passages(spark):
+    # One passage in all; copies of two bases with edits of their own; sizes that differ too much.
+    passage, draw = words(30, 100), random.Random(9)
+    texts = []
+    for base in (words(200, 1), words(200, 2), words(200, 3)):
+        for _ in range(25):
+            own = base.split()
+            for _ in range(draw.choice([0, 1, 3, 5, 8])):
+                own[draw.randrange(200)] = "edit"
+            texts.append(" ".join([*own[:draw.choice([200, 170, 150])], passage]))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    label = list(range(len(texts)))
+    for _ in range(6):
+        for a, b in itertools.combinations(range(len(texts)), 2):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                label[a] = label[b] = min(label[a], label[b])
+    assert 3 < len(set(label)) < 70
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert by_key(shingle_join.similar_documents(table)) == {i: (len(sets[i]), label[i]) for i in range(len(texts))}
+
+
 def test_repeated_passages_match_brute_force(docs, nothing):
     first, expected = {}, {}
     for key, text, *_ in rows():
