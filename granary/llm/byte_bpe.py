@@ -1,12 +1,13 @@
 """Byte-level BPE encoding by a lazily built transducer, and streaming decode.
 
-The token that ends a BPE encoding of a prefix depends only on the token
-before it, and two tokens may stand side by side exactly if merging their
-joined bytes gives them back.  The transducer's states hold the bytes whose
-tokens are still open.  A token is emitted as soon as no further byte can
-change it.  A move is built when texts need it for the second time: most moves
-of rare words are needed once, and merging the few bytes that are left costs
-less than building them.
+Two tokens may stand side by side exactly if merging their joined bytes gives
+them back, and a row of tokens is the encoding of its bytes exactly if all
+neighbours may.  That makes a transducer with the last token as its state: a
+move reads the bytes of a token that may follow and emits it.  One path only
+leads to each place of a piece, so reading it once from left to right settles
+the state at every place, and the end tells which path was the right one.  Moves
+are worked out when a text first needs them: whether the state allows a token that
+the bytes ahead begin with, which are never more than the longest token has.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ import base64
 import codecs
 import os
 import re
+import sys
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from struct import pack
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,27 +36,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The same for texts of ASCII characters only, which Python's own matcher splits
 # several times faster.
 ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
-# Cached pieces, states and merge checks are dropped beyond these numbers and
-# built again when needed; results do not depend on them.
+# Cached pieces and moves are dropped beyond these numbers and built again when
+# needed; results do not depend on them.
 MAX_PIECES = 300_000
-MAX_STATES = 100_000
-MAX_PAIRS = 200_000
-# Longer rests always go through the states, as merging takes quadratic time.
-MERGED_BYTES = 32
+MAX_MOVES = 500_000
 DECODE_TOKENS = 65_536
-
-
-class _State:
-    """Open bytes after the last emitted token, and the places among them where
-    a later token can begin.  Each place has the tokens that lead to it, after
-    the one emitted before."""
-
-    __slots__ = ("open", "live", "moves")
-
-    def __init__(self, open_: bytes, live: list[tuple[int, tuple]]):
-        self.open, self.live = open_, live
-        # Empty for a move that was needed once and is not built yet.
-        self.moves: dict[int, tuple[_State, int | None] | tuple[()]] = {}
+TOKEN = -1
 
 
 class MergeTransducer:
@@ -63,90 +51,95 @@ class MergeTransducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.no_rank = max(ranks.values()) + 1
-        self.longer = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.pairs: dict[tuple[int | None, int], bool] = {}
-        self._reset()
-
-    def _reset(self) -> None:
-        self.initial = _State(b"", [(0, (None,))])
-        self.states: dict[tuple[int | None, bytes], _State] = {(None, b""): self.initial}
-
-    def merged(self, piece: bytes) -> list[bytes]:
-        """Lowest rank first, leftmost first, until nothing merges."""
-        rank, none = self.ranks.get, self.no_rank
+        self.halves: dict[int, tuple[int, int] | None] = {rank: None for token, rank in ranks.items() if len(token) == 1}
+        # Bytes lead from node to node; a token that ends at a node is under TOKEN.
+        self.root: dict[int, dict | int] = {}
+        for token, rank in ranks.items():
+            node = self.root
+            for byte in token:
+                node = node.setdefault(byte, {})
+            node[TOKEN] = rank
+        self.longest = max(map(len, ranks))
+        self.start = self.no_rank  # the state before the first token
+        self.states: dict[int, dict[int, bool]] = {}
+        self.known_moves = 0
+
+    def _split(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge completes this one when its bytes are
+        merged lowest rank first, leftmost first; none for a single byte."""
+        if token in self.halves:
+            return self.halves[token]
+        piece, rank, none = self.tokens[token], self.ranks.get, self.no_rank
         parts = [piece[i:i + 1] for i in range(len(piece))]
-        costs = [rank(piece[i:i + 2], none) for i in range(len(piece) - 1)]
-        while costs and (best := min(costs)) < none:
+        while len(parts) > 2:
+            costs = [rank(a + b, none) for a, b in pairwise(parts)]
+            best = min(costs)
+            if best >= token:
+                raise ValueError(f"token {token} is not made of tokens with lower ranks")
             at = costs.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            del costs[at]
-            if at:
-                costs[at - 1] = rank(parts[at - 1] + parts[at], none)
-            if at < len(costs):
-                costs[at] = rank(parts[at] + parts[at + 1], none)
-        return parts
-
-    def _fits(self, left: int | None, right: int) -> bool:
-        both = [self.tokens[t] for t in (left, right) if t is not None]
-        fits = self.pairs[left, right] = self.merged(b"".join(both)) == both
-        return fits
-
-    def _end(self, state: _State, held: bytes) -> tuple:
-        """The tokens that lead to the end of ``held``, the open bytes of
-        ``state`` and one more."""
-        for start, path in state.live:
-            token = self.ranks.get(held[start:])
-            if token is not None:
-                fits = self.pairs.get((path[-1], token))
-                if self._fits(path[-1], token) if fits is None else fits:
-                    return path + (token,)
-        raise ValueError("the vocabulary lacks a single-byte token")
-
-    def _move(self, state: _State, byte: int) -> tuple[_State, int | None]:
-        held, longer = state.open + bytes((byte,)), self.longer
-        end = self._end(state, held)
-        live = [place for place in state.live if held[place[0]:] in longer]
-        live.append((len(held), end))
-        # A token is certain once every place that can go on has it first.
-        # Only the place at the start has none yet.
-        emitted = end[1] if live[0][0] else None
-        if emitted is not None:
-            for _, path in live:
-                if path[1] != emitted:
-                    emitted = None
-                    break
+        self.halves[token] = halves = (self.ranks[parts[0]], self.ranks[parts[1]])
+        return halves
+
+    def _fits(self, left: int, right: int) -> bool:
+        """Whether no merge would have joined the two tokens on the way.  Undoing
+        merges from the last to the first shows which parts of them ever met;
+        two that met join if their merge ranks before the next one of either."""
+        fits, a, b, next_a, next_b = True, left, right, self.no_rank, self.no_rank
+        while left != self.start:
+            joined = self.ranks.get(self.tokens[a] + self.tokens[b], self.no_rank)
+            # Of equal merges the leftmost comes first.
+            if joined < next_a and joined <= next_b:
+                fits = False
+                break
+            halves_a, halves_b = self._split(a), self._split(b)
+            if halves_b and (b >= a or not halves_a):
+                next_b, b = b, halves_b[0]
+            elif halves_a:
+                next_a, a = a, halves_a[1]
             else:
-                size = len(self.tokens[emitted])
-                held, live = held[size:], [(start - size, path[1:]) for start, path in live]
-        key = (live[0][1][0], held)
-        target = self.states.get(key)
-        if target is None:
-            target = self.states[key] = _State(held, live)
-        return target, emitted
+                break
+        self.states[left][right] = fits
+        self.known_moves += 1
+        return fits
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is itself a token stays whole."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.states) > MAX_STATES:
-            self._reset()
-        if len(self.pairs) > MAX_PAIRS:
-            self.pairs.clear()
-        state, out, last = self.initial, [], len(piece) - 1
-        for at, byte in enumerate(piece):
-            if at == last:
-                break
-            move = state.moves.get(byte)
-            if not move:
-                if move is None and last - at < MERGED_BYTES and len(state.open) < MERGED_BYTES:
-                    state.moves[byte] = ()
-                    return [*out, *map(self.ranks.__getitem__, self.merged(state.open + piece[at:]))]
-                move = state.moves[byte] = self._move(state, byte)
-            state, emitted = move
-            if emitted is not None:
-                out.append(emitted)
-        # The last byte needs no state of its own.
-        return [*out, *self._end(state, state.open + piece[-1:])[1:]]
+        if self.known_moves > MAX_MOVES:
+            self.states, self.known_moves = {}, 0
+        states, root = self.states, self.root
+        reached: list[int | None] = [None] * (len(piece) + 1)
+        reached[0] = self.start
+        for at in range(len(piece)):
+            last, node, end = reached[at], root, at
+            moves = states.get(last)
+            if moves is None:
+                moves = states[last] = {}
+            for byte in piece[at:at + self.longest]:
+                if byte not in node:
+                    break
+                node = node[byte]
+                end += 1
+                if reached[end] is None and TOKEN in node:
+                    token = node[TOKEN]
+                    fits = moves.get(token)
+                    if self._fits(last, token) if fits is None else fits:
+                        reached[end] = token
+        out, at = [], len(piece)
+        while at:
+            out.append(reached[at])
+            at -= len(self.tokens[reached[at]])
+        return out[::-1]
+
+
+def packed(ids: list[int]) -> bytes:
+    """Little-endian unsigned 32-bit integers."""
+    values = array("I", ids)
+    if sys.byteorder == "big":
+        values.byteswap()
+    return values.tobytes()
 
 
 class TextEncoder:
@@ -163,10 +156,11 @@ class TextEncoder:
         text = text or ""
         known, found = self.pieces, (self.split_ascii if text.isascii() else self.split)(text)
         for piece in set(found).difference(known):
-            known[piece] = pack("<%dI" % len(ids := self.transducer.encode(piece.encode())), *ids)
+            known[piece] = packed(self.transducer.encode(piece.encode()))
         ids = b"".join(map(known.__getitem__, found))
         if len(known) > MAX_PIECES:
-            known.clear()
+            for piece in list(islice(known, MAX_PIECES // 2)):
+                del known[piece]
         return ids
 
 
