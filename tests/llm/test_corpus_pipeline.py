@@ -25,9 +25,9 @@ def left(docs):
 
 
 def test_row_ids_are_unique_and_ascend_with_the_document(table):
-    rows = table((5, A), (None, A), (1, A), (1, A), (None, B), (3, C)).orderBy("row_id").collect()
+    rows = table((5, A), (None, A), (1, A), (1, A), (None, B), (3, C)).orderBy(corpus_pipeline.ROW).collect()
     assert [r.doc_id for r in rows] == [1, 1, 3, 5, None, None]
-    assert len({r.row_id for r in rows}) == 6
+    assert len({r[corpus_pipeline.ROW] for r in rows}) == 6
 
 
 def test_one_row_of_equal_texts_stays(spark, table):
@@ -50,3 +50,16 @@ def test_quality_is_decided_per_row(table):
 def test_rows_without_an_id_are_sampled_one_by_one(spark, table):
     docs = table(*[(None, words(20, i)) for i in range(200)])
     assert 0 < corpus_pipeline.mixed_documents(spark, docs, "").count() < 200
+
+
+def test_columns_of_any_name_pass_all_stages(spark):
+    names = ["probability", "row_id", "component_id", "kept", "sieve_map", "score"]
+    docs = spark.createDataFrame([(i, words(40, i), "en", "web", *range(6)) for i in range(20)],
+                                 "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} int" for n in names))
+    table = Stage(corpus_pipeline.numbered(docs), "rows").table
+    model = quality.fit_quality([(f"{A} {i}", 1) for i in range(40)] + [(f"{B} {i}", 0) for i in range(40)], (0.5, 0.5))
+    assert set(names) <= set(quality.accepted_documents(table, model).columns)
+    for stage in (corpus_pipeline.distinct_documents, corpus_pipeline.dissimilar_documents, corpus_pipeline.mixed_documents):
+        table = Stage(stage(spark, table, ""), "rows").table
+        assert set(names) <= set(table.columns) and table.count() > 0
+    assert corpus_pipeline.encoded_documents(spark, table, "").count() == table.count()
