@@ -17,19 +17,23 @@ from granary.llm.staging import Stage
 from granary.sources.files import read_source
 
 
+# Columns that the stages add; documents may bring any other names.
+ROW, CHANCE = "_corpus_row", "_corpus_chance"
+
+
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_id`` of its own for every row, also where
+    """``docs`` with a row id of its own for every row, also where
     ``doc_id`` repeats or is null.  Row ids ascend with ``doc_id``, nulls last;
     they are settled once the result is written."""
-    order = [F.asc_nulls_last("doc_id"), F.asc("row_id")]
-    return (docs.withColumn("row_id", F.monotonically_increasing_id())
+    order = [F.asc_nulls_last("doc_id"), F.asc(ROW)]
+    return (docs.withColumn(ROW, F.monotonically_increasing_id())
                 .repartitionByRange(*order).sortWithinPartitions(*order)
-                .withColumn("row_id", F.monotonically_increasing_id()))
+                .withColumn(ROW, F.monotonically_increasing_id()))
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``row_id`` is a ``doc_id`` of ``dropped``."""
-    return docs.join(dropped.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose row id is a ``doc_id`` of ``dropped``."""
+    return docs.join(dropped.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(docs.columns)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,20 +44,20 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, group_equal_texts(docs, "row_id").where("not kept"))
+    return _without(docs, group_equal_texts(docs, ROW).where("not kept"))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate component."""
-    return _without(docs, similar_documents(docs, "row_id").where("doc_id <> component_id"))
+    return _without(docs, similar_documents(docs, ROW).where("doc_id <> component_id"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics meet their target
     shares of the tokens."""
-    chances = sampling_plan(docs, "row_id").select(F.col("doc_id").alias("row_id"), "probability")
+    chances = sampling_plan(docs, ROW).select(F.col("doc_id").alias(ROW), F.col("probability").alias(CHANCE))
     # Row ids can differ between runs; the draws should not.
-    return docs.join(chances, "row_id").where(draw("doc_id", "text") < F.col("probability")).select(docs.columns)
+    return docs.join(chances, ROW).where(draw("doc_id", "text") < F.col(CHANCE)).select(docs.columns)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
