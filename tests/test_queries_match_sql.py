@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from granary.plans import baskets, catch_up, exports, histories, layout, rates, reports, retail, stockouts
+from granary.plans import baskets, catch_up, exports, histories, layout, rates, reports, retail, snapshots, stockouts
 from granary.quality import checks, names
 from tests.oracle import assert_same, duckdb_over
 
@@ -27,6 +27,7 @@ CASES = [
     (retail.retail_daily_load, retail.RETAIL_DAILY_LOAD_SQL),
     (retail.retail_full_rebuild, retail.RETAIL_FULL_REBUILD_SQL),
     (retail.bronze_snapshot_tables, retail.BRONZE_SNAPSHOT_TABLES_SQL),
+    (snapshots.bronze_typed_snapshot, snapshots.BRONZE_TYPED_SNAPSHOT_SQL),
     (retail.bronze_orders_day, retail.BRONZE_ORDERS_DAY_SQL),
     (retail.cleaning_audit, retail.CLEANING_AUDIT_SQL),
     (retail.retail_day_audit, retail.RETAIL_DAY_AUDIT_SQL),
