@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.llm.exchange import runs
+from granary.llm.sieve import sift
 from granary.llm.staging import Stage, shuffle_partitions
 from granary.sources.files import read_source
 
@@ -117,11 +118,10 @@ def group_equal_texts(docs: DataFrame, key: str = "doc_id", text: str = "text")
     suspects = marked.where("suspect")
     bare = F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE.decode(), "")
     # Rows can share a key, so a text belongs to a group only by its own digest.
-    own = texts.select("doc_id", bare.alias("bare")).withColumn("own_sha256", F.sha2(F.col("bare").cast("binary"), 256))
-    listed = suspects.select(F.col("doc_id").alias("listed_id"), "text_sha256").distinct()
-    verified = (own.join(listed, F.col("doc_id").eqNullSafe(F.col("listed_id")) & (F.col("own_sha256") == F.col("text_sha256")))
-                     .groupBy("text_sha256").agg(F.min("bare").alias("low"), F.max("bare").alias("high"))
-                     .select("text_sha256", (F.col("low") == F.col("high")).alias("equal")))
+    own = texts.select(bare.alias("bare")).withColumn("own_sha256", F.sha2(F.col("bare").cast("binary"), 256))
+    verified = (sift(own, "own_sha256", suspects, "text_sha256")
+                .groupBy(F.col("own_sha256").alias("text_sha256")).agg(F.min("bare").alias("low"), F.max("bare").alias("high"))
+                .select("text_sha256", (F.col("low") == F.col("high")).alias("equal")))
     groups = (suspects.groupBy("text_sha256")
                       .agg(F.count("*").alias("size"), F.max(F.struct("n_chars", (-F.col("doc_id")).alias("id"))).alias("best"))
                       .join(verified, "text_sha256", "left").where("coalesce(equal, true)")
