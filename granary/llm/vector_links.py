@@ -47,6 +47,8 @@ def _normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 values = values / peak + 0.0
                 out.append((key, f"{len(values)}:{label}", hashlib.blake2b(values.tobytes(), digest_size=16).digest(),
                             (values / np.linalg.norm(values)).tobytes()))
+            else:
+                out.append((key, None, None, None))
         columns = list(zip(*out)) if out else [[]] * 4
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.binary(), pa.binary()))],
@@ -161,7 +163,7 @@ def _leaves(vectors: DataFrame, similar: float) -> DataFrame:
         done.append(table.join(large, "node", "left_anti").select("node", "rep", "unit"))
         if large.isEmpty():
             return done[0] if len(done) == 1 else _union(done)
-        draw = F.pmod(F.xxhash64("node", "rep"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+        draw = F.pmod(F.xxhash64("node", "unit"), F.lit(1 << 30)) / F.lit(float(1 << 30))
         cuts = (table.join(large, "node").where(draw * F.col("n") < FIT_ROWS).select("node", "n", "unit")
                      .groupBy("node").applyInArrow(_fit(similar), "node bigint, cuts binary"))
         stage = Stage(table.join(cuts, "node").select("node", "rep", "unit", "cuts").mapInArrow(
@@ -183,13 +185,16 @@ def link_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embe
     ``similar`` or more.  Vectors that are null, empty or zero, or that hold
     null, NaN or infinite values, and vectors without a label or key link
     with nothing.  The smallest key of a component is kept.  Each row that
-    repeats a key counts as a vector of its own.
+    repeats a key counts as a vector of its own, with its own links.
     """
     source = embeddings.select(F.col(key).cast("bigint").alias("vec_id"), F.col(label).cast("string").alias("label"),
                                F.col(vector).cast("array<double>").alias("vector"))
     units = Stage(source.mapInArrow(_normalise, _UNIT), "unit-vectors").table
-    distinct = Stage(units.groupBy("space", "digest").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"),
-                                                          F.first("unit").alias("unit")), "distinct-vectors").table
+    usable = units.where("space is not null")
+    # Different vectors can share a key, so each gets a number, settled by the write.
+    distinct = Stage(usable.groupBy("space", "digest").agg(F.min("vec_id").alias("lowest"), F.count("*").alias("copies"),
+                                                           F.first("unit").alias("unit"))
+                           .withColumn("rep", F.monotonically_increasing_id()), "distinct-vectors").table
     leaves = Stage(_leaves(distinct.select("space", "rep", "unit"), similar), "leaves").table
     places = leaves.groupBy("rep").agg(F.sort_array(F.collect_set("node")).alias("leaves"))
     load = leaves.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select(
@@ -203,14 +208,14 @@ def link_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embe
                   "vector-links").table
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     named = connected_components(found.select("rep", "low"))
-    result = (units.select("vec_id", "space", "digest").join(distinct.select("space", "digest", "rep", "copies"), ["space", "digest"])
-                   .join(links, "rep", "left").join(named, F.col("rep") == F.col("node"), "left")
-                   .select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                           F.coalesce("component", "rep").alias("component_id")).distinct())
-    component = F.coalesce("component_id", "vec_id")
-    return source.select("vec_id").join(result, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
-        F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
+    classes = (distinct.select("space", "digest", "copies", "lowest", "rep").join(links, "rep", "left")
+                       .join(named, F.col("rep") == F.col("node"), "left")
+                       .withColumn("component", F.coalesce("component", "rep")))
+    lowest = classes.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    linked = (usable.select("vec_id", "space", "digest").join(classes.join(lowest, "component"), ["space", "digest"])
+                    .select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"))
+    alone = units.where("space is null").select("vec_id", F.lit(0).cast("bigint"), "vec_id")
+    return linked.union(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 
 def near_duplicate_vectors(spark, sf_dir: str) -> DataFrame:

@@ -209,6 +209,16 @@ def test_vectors_match_brute_force(spark):
                      **{n + i: (0, n + i, True) for i in range(8)}}
 
 
+def test_vectors_that_share_a_key_keep_their_own_links(spark):
+    a, b, c = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    data = [(1, a), (1, b), (2, [1.0, 0.01, 0.0]), (3, b), (3, c), (4, c), (5, None), (5, a), (None, a)]
+    found = vector_links.link_vectors(spark.createDataFrame([(i, v, 1) for i, v in data],
+                                                            "vec_id bigint, embedding array<double>, label int"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(1, 2, 1, True), (1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False), (3, 1, 3, True), (4, 1, 3, False),
+         (5, 0, 5, True), (5, 2, 1, False), (None, 0, None, True)], key=str)
+
+
 def test_quality_separates_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
