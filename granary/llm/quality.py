@@ -17,17 +17,17 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from granary.llm.staging import Stage
 from granary.sources.files import read_source
 
-# Labelled texts used per class, about: one half fills the dictionary, the other
-# fits the curve.
+# Labelled texts used per class, about, each one whole: one half fills the
+# dictionary, the other fits the curve.
 SAMPLE_PER_CLASS = 2_000
-SAMPLE_BYTES = 1_500
 DICTIONARY_BYTES = 400_000
+PIECE_BYTES = 4_096
 LEVEL = 6
 ACCEPT_FROM = 0.3
-# Characters read of a labelled text; scores always see whole texts.
-SAMPLE_CHARACTERS = 20_000
+FIGURES = 5  # in the evidence of a text
 
 
 @dataclass
@@ -64,35 +64,36 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def fit_quality(labelled: list[tuple[str | None, int]], shares: tuple[float, float]) -> QualityModel:
-    """Fit on ``(text, label)`` rows; ``shares`` are the true shares of labels
-    0 and 1, so that scores stay probabilities when the sample is balanced."""
-    texts = [[t or "" for t, label in labelled if label == value] for value in (0, 1)]
-    content, rest, labels = [], [], []
-    for value, own in enumerate(texts):
-        half = len(own) // 2
-        pieces = [t.encode()[-SAMPLE_BYTES:] if i % 2 else t.encode()[:SAMPLE_BYTES] for i, t in enumerate(own[:half])]
-        content.append(b"\n".join(pieces)[:DICTIONARY_BYTES] or b"12345678")
-        rest += own[half:]
-        labels += [value] * (len(own) - half)
-    bad, good = map(compressor, content)
-    x, y = np.array([evidence(t, good, bad) for t in rest]).reshape(len(rest), 5), np.array(labels, float)
-    center, scale = (x.mean(0), x.std(0) + 1e-9) if len(x) else (np.zeros(5), np.ones(5))
+def dictionary(texts: list[str | None]) -> bytes:
+    """What whole ``texts`` have most in common; all of them if they fit."""
+    raw = [text.encode() for text in texts if text]
+    if sum(map(len, raw)) <= DICTIONARY_BYTES:
+        return b"\n".join(raw) + b"\n" * 8  # zstandard takes no dictionary of fewer than 8 bytes
+    # Pieces, as training needs several samples, however few texts there are.
+    pieces = [text[at:at + PIECE_BYTES] for text in raw for at in range(0, len(text), PIECE_BYTES)]
+    return zstandard.train_dictionary(DICTIONARY_BYTES, pieces, k=200, d=8).as_bytes()
+
+
+def fit_curve(good: bytes, bad: bytes, x: np.ndarray, y: np.ndarray, shares: tuple[float, float]) -> QualityModel:
+    """Fit on the evidence ``x`` of texts with labels ``y``; ``shares`` are the
+    true shares of labels 0 and 1, so that scores stay probabilities when the
+    sample is balanced."""
+    center, scale = (x.mean(0), x.std(0) + 1e-9) if len(x) else (np.zeros(FIGURES), np.ones(FIGURES))
     z = np.c_[(x - center) / scale, np.ones(len(x))]
-    counts = np.maximum(np.bincount(np.array(labels, int), minlength=2), 1)
-    row = np.array([shares[int(v)] / counts[int(v)] for v in y]) * len(y)
-    weights = np.zeros(6)
+    counts = np.maximum(np.bincount(y, minlength=2), 1)
+    row = (np.array(shares) / counts)[y] * len(y)
+    weights = np.zeros(FIGURES + 1)
     for _ in range(50):
         p = sigmoid(z @ weights)
         slope = z.T @ (row * (p - y)) + 0.01 * weights
-        weights -= np.linalg.solve((z * (row * p * (1 - p) + 1e-9)[:, None]).T @ z + 0.01 * np.eye(6), slope)
-    return QualityModel(content[1], content[0], center, scale, weights)
+        weights -= np.linalg.solve((z * (row * p * (1 - p) + 1e-9)[:, None]).T @ z + 0.01 * np.eye(FIGURES + 1), slope)
+    return QualityModel(good, bad, center, scale, weights)
 
 
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on labelled documents whose crc32 of the id is not divisible by 5.
-    About ``SAMPLE_PER_CLASS`` texts of each class are read, picked by a hash
-    of their ids."""
+    About ``SAMPLE_PER_CLASS`` texts of each class are read, whole, picked by a
+    hash of their ids."""
     known = labels.where("quality in (0, 1) and doc_id is not null and crc32(cast(doc_id as string)) % 5 <> 0")
     known = known.select("doc_id", F.col("quality").cast("int").alias("quality"))
     counts = dict(known.groupBy("quality").count().collect())
@@ -100,10 +101,23 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     wanted = [SAMPLE_PER_CLASS / max(counts.get(value, 0), 1) for value in (0, 1)]
     picked = known.where(draw < F.when(F.col("quality") == 1, wanted[1]).otherwise(wanted[0]))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-                .select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"), "quality", "doc_id").collect())
-    rows.sort(key=lambda r: (r.doc_id * 2654435761 % 4294967296, r.doc_id))
-    return fit_quality([(r.text, r.quality) for r in rows], tuple(counts.get(v, 0) / total for v in (0, 1)))
+    stage = Stage(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(picked), "doc_id")
+                      .select("text", "quality", F.xxhash64("doc_id", "quality").alias("place")), "labelled-texts")
+    first_half = F.pmod("place", F.lit(2)) == 0
+    words = sorted(stage.table.where(first_half).collect(), key=lambda r: (r.place, r.text or ""))
+    bad, good = (dictionary([r.text for r in words if r.quality == value]) for value in (0, 1))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors = compressor(good), compressor(bad)
+        for batch in batches:
+            found = [[float(v) for v in evidence(t.as_py(), *compressors)] for t in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.list_(pa.float64()))], names=["quality", "x"])
+    rows = (stage.table.where(~first_half).select("text", "quality")
+                 .mapInArrow(measure, "quality int, x array<double>").collect())
+    stage.drop()
+    rows.sort()  # sums of numbers depend on their order, if slightly
+    return fit_curve(good, bad, np.array([r.x for r in rows]).reshape(len(rows), FIGURES),
+                     np.array([r.quality for r in rows], int), tuple(counts.get(v, 0) / total for v in (0, 1)))
 
 
 def score_documents(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -233,6 +233,15 @@ def test_quality_scores_any_row(docs, nothing, spark):
     assert quality.score_documents(nothing, model).count() == 0
 
 
+def test_quality_dictionaries_see_the_ends_of_long_texts():
+    # Made-up words: filler that never repeats, and a phrase at the end of each text.
+    phrase = b"an ending that all of these texts share, word for word"
+    filler = ["".join(f"{(i * 7919 + j * 104729) % 999983:x} " for j in range(60_000)) for i in range(3)]
+    found = quality.dictionary([text + phrase.decode() for text in filler])
+    assert len(found) <= quality.DICTIONARY_BYTES and phrase[8:40] in found
+    assert len(quality.dictionary([None, ""])) >= 8
+
+
 def test_raked_weights_meet_all_targets(spark):
     cells = spark.createDataFrame([(s, lang, 100 * (i + 1) * (j + 2)) for i, s in enumerate(["a", "b", None])
                                    for j, lang in enumerate(["x", "y"])], "source string, lang string, tokens bigint")

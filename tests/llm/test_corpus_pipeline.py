@@ -20,6 +20,12 @@ def table(spark):
     return make
 
 
+def trained(spark):
+    """A classifier that takes texts like A for good and texts like B for bad."""
+    docs = spark.createDataFrame([(i, f"{B if i % 2 else A} {i}") for i in range(100)], "doc_id long, text string")
+    return quality.train(docs, docs.selectExpr("doc_id", "1 - doc_id % 2 AS quality"))
+
+
 def left(docs):
     return sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
 
@@ -41,8 +47,8 @@ def test_one_row_of_similar_texts_stays(spark, table):
     assert [(k, t.removesuffix(" tail")) for k, t in kept] == sorted([(1, A), (5, B), (None, C)], key=str)
 
 
-def test_quality_is_decided_per_row(table):
-    model = quality.fit_quality([(f"{A} {i}", 1) for i in range(40)] + [(f"{B} {i}", 0) for i in range(40)], (0.5, 0.5))
+def test_quality_is_decided_per_row(spark, table):
+    model = trained(spark)
     docs = table((1, A), (1, B), (None, A), (None, B))
     assert left(quality.accepted_documents(docs, model)) == sorted([(1, A), (None, A)], key=str)
 
@@ -57,7 +63,7 @@ def test_columns_of_any_name_pass_all_stages(spark):
     docs = spark.createDataFrame([(i, words(40, i), "en", "web", *range(6)) for i in range(20)],
                                  "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} int" for n in names))
     table = Stage(corpus_pipeline.numbered(docs), "rows").table
-    model = quality.fit_quality([(f"{A} {i}", 1) for i in range(40)] + [(f"{B} {i}", 0) for i in range(40)], (0.5, 0.5))
+    model = trained(spark)
     assert set(names) <= set(quality.accepted_documents(table, model).columns)
     for stage in (corpus_pipeline.distinct_documents, corpus_pipeline.dissimilar_documents, corpus_pipeline.mixed_documents):
         table = Stage(stage(spark, table, ""), "rows").table
