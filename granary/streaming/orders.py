@@ -64,17 +64,25 @@ def order_alerts(enriched: DataFrame, rules: DataFrame) -> DataFrame:
     return match_rules(enriched, rules, "order_quantity", "order_date").select(*ALERT_COLUMNS)
 
 
-def store_sales(orders: DataFrame) -> DataFrame:
-    """Counted rows and units per store and day.  Rows without an order id, date
-    or quantity do not count; rows equal in every column count once, however far
-    apart they arrive, so the stream remembers every row that it has counted.
-    Keep that state in RocksDB (``spark.sql.streaming.stateStore.providerClass``)
-    where it outgrows the executors' memory."""
-    rows = (orders.select(*ORDER_LINES.source_columns)
-                  .where("order_id is not null and order_date is not null and quantity is not null").dropDuplicates())
+def sold_rows(orders: DataFrame) -> DataFrame:
+    """Rows that count as sales: those with an order id, date and quantity."""
+    return (orders.select(*ORDER_LINES.source_columns)
+                  .where("order_id is not null and order_date is not null and quantity is not null"))
+
+
+def store_totals(rows: DataFrame) -> DataFrame:
+    """Rows and units per store and day."""
     return rows.groupBy("store_id", "order_date").agg(F.count("*").alias("sold_lines"), F.sum("quantity").alias("units"))
 
 
+def store_sales(orders: DataFrame) -> DataFrame:
+    """Counted rows and units per store and day.  Rows equal in every column
+    count once, however far apart they arrive, so the stream remembers every row
+    that it has counted.  ``sales.run_store_sales`` gives the same totals where
+    those rows outgrow the executors' memory."""
+    return store_totals(sold_rows(orders).dropDuplicates())
+
+
 def start_parquet_sink(stream: DataFrame, path: str, checkpoint: str,
                        available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Append a stream to a durable Parquet sink.  ``available_now`` processes

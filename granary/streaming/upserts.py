@@ -18,19 +18,23 @@ from pyspark.sql.streaming import StreamingQuery
 WHOLE_EVERY = 50
 
 
-def _complete_folders(spark: SparkSession, path: str) -> list[str]:
-    """Completely written folders from the newest whole result on."""
+def complete_folders(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
+    """Completely written folders from the newest whole result on; only those of
+    micro-batches ``before`` the given one, if any."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     folders = sorted(str(f.getPath().getParent().toString()) for f in fs.globStatus(pattern) or [])
+    if before is not None:
+        folders = [f for f in folders if int(f.rsplit("/", 1)[1].split("-")[0]) < before]
     whole = [i for i, folder in enumerate(folders) if "-whole-" in folder.rsplit("/", 1)[1]]
     return folders[whole[-1]:] if whole else folders
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str, before: int | None = None) -> DataFrame:
     """The newest row of each key; no rows before the first complete batch.
-    NULL is a key value like any other."""
-    folders = _complete_folders(spark, path)
+    NULL is a key value like any other.  ``before`` gives the result as it was
+    before that micro-batch."""
+    folders = complete_folders(spark, path, before)
     if not folders:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(f"{schema}, _batch bigint").parquet(*folders)

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import itertools
+import os
 
 from granary.plans import baskets, catch_up, histories, rates, retail, stockouts
 from granary.sources.files import read_source, write_delimited
 from granary.sources.lake import Lake
 from granary.streaming import orders as order_streams
+from granary.streaming import sales
 from granary.streaming.upserts import run_upsert
 
 
@@ -50,6 +52,28 @@ def test_live_totals_survive_a_restart_and_repeats(spark, scratch):
     assert seen == [[(7, 1, 2), (None, 1, 5)], [(7, 2, 5), (None, 1, 5)]]
 
 
+def test_live_totals_count_rows_against_files(spark, scratch):
+    first, second = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    schema = "order_id bigint, product_id bigint, client_id bigint, store_id bigint, quantity int, order_date date"
+    loads = [[(1, 1, 1, 7, 2, first), (1, 1, 1, 7, 2, first), (2, None, 1, None, 5, first), (3, 1, 1, 7, None, first)],
+             [(1, 1, 1, 7, 2, first), (1, 1, 1, 7, 3, first), (2, None, 1, None, 5, first), (4, 1, 1, 7, 0, second)],
+             [(5, 1, 1, 7, 1, None), (4, 1, 1, 7, 0, second)]]
+    expected = [[(7, 1, 1, 2), (None, 1, 1, 5)], [(7, 1, 2, 5), (7, 2, 1, 0), (None, 1, 1, 5)]]
+
+    def shown():
+        return sorted(((r.store_id, r.order_date.day, r.sold_lines, r.units) for r in spark.table("counted_sales").collect()), key=str)
+    for number, rows in enumerate(loads):
+        write_delimited(spark.createDataFrame(rows, schema), f"{scratch}/in/{number}")
+        stream = order_streams.read_order_stream(spark, f"{scratch}/in/*", 10)
+        sales.run_store_sales(stream, f"{scratch}/out", f"{scratch}/checkpoint", "counted_sales")
+        assert shown() == expected[min(number, 1)]
+    # The stream's state holds no rows, and a replayed batch adds nothing.
+    assert not os.path.exists(f"{scratch}/checkpoint/state")
+    sales.count_batch(spark.createDataFrame(loads[1], schema), 1, f"{scratch}/out")
+    sales.run_store_sales(stream, f"{scratch}/out", f"{scratch}/checkpoint", "counted_sales")
+    assert shown() == expected[1]
+
+
 def test_forecasts_never_look_ahead(spark):
     first = dt.date(2025, 3, 3)
     past = [(s, first - dt.timedelta(days=i), 10 * s) for s in (1, 2) for i in range(1, 60) if i % 7 or s == 1]
