@@ -25,16 +25,20 @@ LAYOUT_KEYS = ("order_id", "client_id", "store_id")
 
 
 def distribute(df: DataFrame, table: str, keys: list[str], buckets: int, path: str,
-               codec: str = "zstd", files_per_bucket: int = 1) -> DataFrame:
+               codec: str = "zstd", files_per_bucket: int | None = None) -> DataFrame:
     """Store ``df`` as catalog table ``table`` at ``path``, hashed on ``keys``
     into ``buckets`` buckets and compressed; returns the stored table.
 
-    Rows are first gathered by bucket and by a share of it that depends on
-    all columns, so a bucket has at most ``files_per_bucket`` files and as many
-    tasks write it, also when most of its rows have the same key."""
+    Rows are first gathered by bucket.  A large bucket is written by several
+    tasks, each with a file of its own, and small ones share a task, so that no
+    task grows with the table.  With ``files_per_bucket``, every bucket is dealt
+    into at most that many files by a hash of all columns instead."""
     bucket = F.pmod(F.hash(*keys), F.lit(buckets))
-    share = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_bucket))
-    df = df.repartition(buckets * files_per_bucket, bucket, share)
+    if files_per_bucket is None:
+        df = df.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+    else:
+        share = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_bucket))
+        df = df.repartition(buckets * files_per_bucket, bucket, share)
     (df.write.mode("overwrite").format("parquet")
        .bucketBy(buckets, *keys).option("compression", codec).option("path", path)
        .saveAsTable(table))
@@ -46,14 +50,14 @@ def _table_name(prefix: str) -> str:
 
 
 def distribute_by_key(spark: SparkSession, source_dir: str, keys: list[str] | None = None,
-                      buckets: int = 8, files_per_bucket: int = 4) -> DataFrame:
+                      buckets: int = 8) -> DataFrame:
     """Source order lines stored bucketed on ``keys`` (default: client_id)
     and read back whole."""
     keys = keys or ["client_id"]
     root = new_lake(spark, "layout")
     orders = read_source(spark, source_dir, "order_lines")
     return distribute(orders, _table_name("order_lines_by_" + "_".join(keys)), keys, buckets,
-                      f"{root}/order_lines_bucketed", files_per_bucket=files_per_bucket)
+                      f"{root}/order_lines_bucketed")
 
 
 def amplify_rows(spark: SparkSession, source_dir: str, rounds: int = 4) -> DataFrame:
