@@ -22,6 +22,8 @@ from granary.session import new_lake
 from granary.sources.files import read_source
 
 LAYOUT_KEYS = ("order_id", "client_id", "store_id")
+# One task counts a whole bucket, so larger tables get more buckets.
+BUCKETS, ROWS_PER_BUCKET = 8, 1_000_000
 
 
 def distribute(df: DataFrame, table: str, keys: list[str], buckets: int, path: str,
@@ -85,13 +87,14 @@ def grouped_counts(df: DataFrame, key: str, as_text: bool = False) -> DataFrame:
 
 
 def run_layout_experiment(df: DataFrame, root: str, keys: tuple[str, ...] = LAYOUT_KEYS,
-                          buckets: int = 8) -> tuple[LayoutExperiment, DataFrame]:
+                          buckets: int | None = None) -> tuple[LayoutExperiment, DataFrame]:
     """Store ``df`` unbucketed and bucketed on each key, time a grouped count
     per layout and key (executed to a no-op sink), check that every layout
     gives the same counts, and return the counts once.
 
     The returned counts for each key come from the layout bucketed on that
-    key, whose plan has no exchange.
+    key, whose plan has no exchange.  The number of ``buckets`` follows the
+    rows unless it is given.
     """
     spark = df.sparkSession
     as_text = len({df.schema[k].dataType for k in keys}) > 1
@@ -99,6 +102,7 @@ def run_layout_experiment(df: DataFrame, root: str, keys: tuple[str, ...] = LAYO
     plain = _table_name("order_lines_plain")
     df.write.mode("overwrite").format("parquet").option("path", f"{root}/plain").saveAsTable(plain)
     exp.tables["unbucketed"] = plain
+    buckets = buckets or max(BUCKETS, -(-spark.table(plain).count() // ROWS_PER_BUCKET))
     for key in keys:
         name = _table_name(f"order_lines_by_{key}")
         distribute(df, name, [key], buckets, f"{root}/by_{key}")

@@ -61,6 +61,14 @@ def test_grouping_a_bucketed_table_needs_no_exchange(spark, data_root, scratch):
     assert stored.count() == orders.count()
 
 
+def test_larger_tables_get_more_buckets(spark, scratch, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_BUCKET", 100)
+    experiment, counts = layout.run_layout_experiment(spark.range(2000).selectExpr("id % 500 AS k"), scratch, ("k",))
+    described = spark.sql(f"DESCRIBE FORMATTED {experiment.tables['k']}").where("col_name = 'Num Buckets'").first()
+    assert described["data_type"] == "20"
+    assert counts.count() == 500
+
+
 def test_approximate_profile_is_within_five_percent(spark, data_root):
     orders = read_source(spark, os.path.join(data_root, "sf0.01"), ORDER_LINES.name)
     exact = {r.column_name: r.distinct_values for r in column_profile(orders).collect()}
