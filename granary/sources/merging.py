@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from granary.sources.files import path_exists
 
 FILE_BYTES = 128 * 1024 * 1024
+LOTS_PER_FILE = 8
 # Spark's readers skip folders whose names begin with an underscore.
 RECORD = "_merged_files"
 
@@ -73,16 +74,21 @@ def merge_table(spark: SparkSession, table: str, partition_by: str, staging_root
     if not _unmerged(spark, old, before):
         return False
 
+    # Partitions are laid end to end and cut into lots.  A task writes those that
+    # start in its lot, or one file of a large one, so it never has much more
+    # than a file to sort.
     most, in_all = before.agg(F.max("wanted"), F.sum("bytes")).first()
-    tasks = max(most, -(-in_all // file_bytes), spark.sparkContext.defaultParallelism)
+    lot = max(1, min(file_bytes // LOTS_PER_FILE, in_all // spark.sparkContext.defaultParallelism))
+    tasks = in_all // lot + most
+    start = F.sum("bytes").over(Window.orderBy("folder")) - F.col("bytes")
     rows = spark.table(table)
     columns = rows.columns
     # The place of a row in its file spreads rows evenly, repeated ones too, and
     # is the same when a lost task runs again.
     placed = rows.select("*", _folder(F.col("_metadata.file_path")).alias("_folder"),
                          F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place"))
-    parts = before.select(F.col("folder").alias("_folder"), F.col("wanted").alias("_wanted"))
-    task = F.pmod(F.pmod(F.xxhash64("_folder"), F.lit(tasks)) + F.pmod("_place", "_wanted"), F.lit(tasks))
+    parts = before.select(F.col("folder").alias("_folder"), F.col("wanted").alias("_wanted"), F.floor(start / lot).alias("_first"))
+    task = F.col("_first") + F.pmod("_place", "_wanted")
     (placed.join(parts, "_folder").repartitionById(tasks, task.cast("int")).select(columns)
            .write.partitionBy(partition_by).mode("append").parquet(new))
 

@@ -1,6 +1,7 @@
 """Merging small files: same rows, fewer files, and a table that stays whole."""
 
 import os
+from collections import Counter
 
 import pytest
 
@@ -74,3 +75,16 @@ def test_a_merge_that_breaks_off_leaves_the_table_whole(spark, orders, scratch,
     assert table_location(spark, table) == place
     assert rows(spark.table(table).select(source.columns)) == rows(source)
     assert merge_table(spark, table, "order_date", f"{scratch}/merged")
+
+
+def test_no_task_writes_many_more_dates_than_others(spark, scratch):
+    days = 4 * spark.sparkContext.defaultParallelism
+    many = spark.range(days * 50).selectExpr("id AS order_id", f"id % {days} AS day")
+    many.repartition(2).write.partitionBy("day").parquet(f"{scratch}/days")
+    table = "days_" + scratch.rsplit("-", 1)[1].lower()
+    create_file_table(spark, table, f"{scratch}/days")
+    assert merge_table(spark, table, "day", f"{scratch}/merged")
+    files = spark.table(table).selectExpr("_metadata.file_name AS file", "day").distinct().collect()
+    written = Counter(r.file.split("-")[1] for r in files)
+    assert len(files) == days and max(written.values()) <= 6
+    spark.sql(f"DROP TABLE {table}")
