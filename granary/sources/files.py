@@ -59,7 +59,8 @@ def _text_like_marker(df: DataFrame, pattern: str, change) -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite",
-                    null_marker: str = NULL_MARKER, header: bool = True, partition_by: str | None = None) -> None:
+                    null_marker: str = NULL_MARKER, header: bool = True, partition_by: str | None = None,
+                    compression: str = "none") -> None:
     """Write text with a header line; NULL becomes ``null_marker``.  With
     ``partition_by``, overwriting replaces only the values that ``df`` holds."""
     marked = _text_like_marker(df, rf"^\\*{re.escape(null_marker)}(?![\s\S])",
@@ -69,6 +70,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overw
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
     (writer.options(**_text_options(sep, null_marker))
        .option("header", header)
+       .option("compression", compression)
        .option("emptyValue", '""')
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)

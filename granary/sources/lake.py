@@ -39,9 +39,9 @@ class Lake:
 
     def land_days(self, df: DataFrame, table: str, day: Column, days: list[dt.date]) -> None:
         """``land`` for many dates at once: each row under the date that ``day``
-        gives, if it is among ``days``."""
+        gives, if it is among ``days``.  The text of many days is compressed."""
         dated = df.withColumn(INGEST_COLUMN, day).where(F.col(INGEST_COLUMN).isin(days))
-        write_delimited(dated, self.path("bronze", table), partition_by=INGEST_COLUMN)
+        write_delimited(dated, self.path("bronze", table), partition_by=INGEST_COLUMN, compression="gzip")
         found = {r[0] for r in dated.select(INGEST_COLUMN).distinct().collect()}
         for ds in sorted(set(days) - found):
             if path_exists(self.spark, self.landing_path(table, ds)):

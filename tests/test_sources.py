@@ -169,3 +169,30 @@ def test_rows_of_one_key_are_written_by_several_tasks(spark, scratch):
     assert sorted(r.id for r in table.collect()) == list(range(1000))
     assert 1 < len(glob(f"{scratch}/t/*.parquet")) <= 4
     spark.sql("DROP TABLE one_key_table")
+
+
+def test_a_large_bucket_gets_several_files_by_its_size(spark, scratch):
+    from glob import glob
+
+    from granary.plans.layout import distribute
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100k")
+    try:
+        table = distribute(spark.range(200_000).selectExpr("7 AS k", "id"), "large_bucket_table", ["k"], 4, f"{scratch}/t")
+    finally:
+        spark.conf.set(key, before)
+    assert table.count() == 200_000 and len(glob(f"{scratch}/t/*.parquet")) > 1
+    spark.sql("DROP TABLE large_bucket_table")
+
+
+def test_landings_of_many_days_are_compressed(spark, scratch):
+    import datetime as dt
+    from glob import glob
+
+    from pyspark.sql import functions as F
+
+    from granary.sources.lake import Lake
+    days = [dt.date(2025, 1, 1), dt.date(2025, 1, 2)]
+    Lake(spark, scratch).land_days(spark.createDataFrame([(1, d) for d in days], "id int, day date"), "t", F.col("day"), days)
+    assert len(glob(f"{scratch}/bronze/t/*/*.csv.gz")) == 2 and not glob(f"{scratch}/bronze/t/*/*.csv")
