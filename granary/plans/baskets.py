@@ -9,6 +9,7 @@ from granary.plans import retail
 from granary.sources.files import read_source
 
 BLOCK_PRODUCTS = 1_000
+ROWS_PER_TASK = 500_000
 
 
 def bought_together(orders: DataFrame, block_products: int = BLOCK_PRODUCTS) -> DataFrame:
@@ -26,13 +27,16 @@ def bought_together(orders: DataFrame, block_products: int = BLOCK_PRODUCTS) ->
     dealt = (held.join(large, "order_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
                  .withColumn("block", F.pmod(F.xxhash64("product_id"), "blocks").cast("int"))
                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    # Few rows make many pairs, so the tasks follow the rows, not their bytes.
+    total, rows = held.agg(F.count_distinct("order_id"), F.count("*")).first()
+    tasks = max(int(held.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+    groups = ["order_id", "low", "high"]
     left = dealt.select("order_id", F.col("block").alias("low"), F.col("other").alias("high"), F.col("product_id").alias("product_a"))
     right = dealt.select("order_id", F.col("other").alias("low"), F.col("block").alias("high"), F.col("product_id").alias("product_b"))
-    pairs = (left.join(right, ["order_id", "low", "high"]).where("product_a < product_b")
+    pairs = (left.repartition(tasks, *groups).join(right.repartition(tasks, *groups), groups).where("product_a < product_b")
                  .groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together")))
 
     single = held.groupBy("product_id").agg(F.count("*").alias("orders"))
-    total = held.select("order_id").distinct().count()
     return (pairs.join(single.toDF("product_a", "orders_a"), "product_a").join(single.toDF("product_b", "orders_b"), "product_b")
                  .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
                          (F.col("orders_together") * F.lit(float(total)) / (F.col("orders_a").cast("double") * F.col("orders_b")))

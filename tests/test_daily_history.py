@@ -20,6 +20,14 @@ def test_large_orders_are_paired_whole(spark):
     assert rows[3, 5][2:5] == (2, 2, 3) and rows[3, 5].lift == 2 * 3 / (2 * 3)
 
 
+def test_baskets_are_paired_in_tasks_of_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "ROWS_PER_TASK", 2)
+    orders = [(o, p) for o in range(20) for p in (1, 2)] + [(1, None)]
+    found = baskets.bought_together(spark.createDataFrame(orders, "order_id bigint, product_id bigint"))
+    assert "high#" in (plan := found._jdf.queryExecution().toString()) and ", 20), REPARTITION_BY_NUM" in plan
+    assert [r[:5] for r in found.collect()] == [(1, 2, 20, 20, 20)]
+
+
 def test_catching_up_equals_daily_loads_in_any_order(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     sources = retail.read_sources(spark, folder) | {n: read_source(spark, folder, n) for n in ("stockout_events", "rate_responses")}
