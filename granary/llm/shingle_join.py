@@ -216,8 +216,11 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                       .select("cluster", F.least("mine", other).alias("low"), F.greatest("mine", other).alias("high"),
                               "class_id", "n_shingles", "prefix", "shingles"))
-    links = pairs.groupBy("cluster", "low", "high").applyInArrow(_confirm(percent), "a bigint, b bigint")
-    found = connected_components(links)
+    # Written first: a task that ran this and the next Python function at once would
+    # need two worker processes, and later jobs fill the memory of both.
+    links = Stage(pairs.groupBy("cluster", "low", "high").applyInArrow(_confirm(percent), "a bigint, b bigint"), "links")
+    found = connected_components(links.table)
+    links.drop()
 
     labelled = (members.join(found, F.col("class_id") == F.col("node"), "left")
                        .select("doc_id", F.coalesce("component", "class_id").alias("component_id")))

@@ -80,6 +80,20 @@ def test_near_duplicates_keep_rows_without_an_id(spark):
     assert found == [(4, 26, 4), (None, 0, None), (None, 26, None)]
 
 
+def test_near_duplicates_run_one_python_function_at_a_time(spark, monkeypatch, capsys):
+    plans = []
+
+    def components(links):
+        links.explain()
+        plans.append(capsys.readouterr().out)
+        return connected_components(links)
+    monkeypatch.setattr(shingle_join, "connected_components", components)
+    table = spark.createDataFrame([(1, words(30, 1)), (2, words(30, 1) + " end")], "doc_id bigint, text string")
+    assert by_key(shingle_join.similar_documents(table)) == {1: (26, 1), 2: (27, 1)}
+    # Components begin with a Python function of their own.
+    assert len(plans) == 2 and not any("InArrow" in plan for plan in plans)
+
+
 def test_groups_of_near_copies_link_over_shared_passages(spark):
     # One passage in all; copies of two bases with edits of their own; sizes that differ too much.
     passage, draw = words(30, 100), random.Random(9)
