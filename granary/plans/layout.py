@@ -24,6 +24,8 @@ from granary.sources.files import read_source
 LAYOUT_KEYS = ("order_id", "client_id", "store_id")
 # One task counts a whole bucket, so larger tables get more buckets.
 BUCKETS, ROWS_PER_BUCKET = 8, 1_000_000
+# Rows of a grown table that one task writes, about.
+GROWN_ROWS_PER_TASK = 5_000_000
 
 
 def distribute(df: DataFrame, table: str, keys: list[str], buckets: int, path: str,
@@ -62,13 +64,22 @@ def distribute_by_key(spark: SparkSession, source_dir: str, keys: list[str] | No
                       f"{root}/order_lines_bucketed")
 
 
-def amplify_rows(spark: SparkSession, source_dir: str, rounds: int = 4) -> DataFrame:
+def amplify_rows(spark: SparkSession, source_dir: str, rounds: int = 4,
+                 rows_per_task: int = GROWN_ROWS_PER_TASK) -> DataFrame:
     """Grow the order table by ``rounds`` doublings of ``order_id``, write the
-    grown table and read it back."""
+    grown table and read it back.
+
+    The order rows are first dealt into ranges that grow to about
+    ``rows_per_task`` rows each.  Tasks and files then stay short and even
+    however large the table is, and like rows stay together, which compresses
+    well.  ORC takes less time to write than Parquet here."""
     path = f"{new_lake(spark, 'layout')}/order_lines_amplified"
-    amplify(read_source(spark, source_dir, "order_lines"), "order_id", rounds) \
-        .write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    orders = read_source(spark, source_dir, "order_lines")
+    tasks = max(1, -(-orders.count() * 2 ** rounds // rows_per_task))
+    dealt = orders.repartitionByRange(tasks, *orders.columns)
+    grown = amplify(dealt, "order_id", rounds, spread=False)
+    grown.write.mode("overwrite").orc(path)
+    return spark.read.schema(grown.schema).orc(path)
 
 
 @dataclass

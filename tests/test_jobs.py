@@ -236,3 +236,15 @@ def test_backfill_days():
     from granary.functions.dates import days_before
     days = days_before(dt.date(2025, 3, 1), 29)
     assert len(days) == 29 and days[0] == dt.date(2025, 1, 31) and days[-1] == dt.date(2025, 2, 28)
+
+
+def test_grown_table_is_dealt_into_even_files(spark, scratch):
+    # Invented order rows, half of them without an order id.
+    orders = spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, F.col("id")).alias("order_id"),
+        *[(F.col("id") % n).alias(c) for c, n in (("product_id", 501), ("client_id", 97), ("store_id", 7))],
+        F.lit(2).alias("quantity"), F.lit("2025-01-06").cast("date").alias("order_date"))
+    orders.coalesce(1).write.parquet(f"{scratch}/order_lines.parquet")
+    grown = layout.amplify_rows(spark, scratch, rounds=2, rows_per_task=2000)
+    files = [r["count"] for r in grown.groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) == 16000 and len(files) >= 6 and max(files) <= 4000
