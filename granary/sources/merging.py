orders_file_merge: find each row's partition folder without a pattern

Symptom: Merging the small files of a table took most of its time in reading the rows, although it reads them once.
Evidence: Over 12.5 million order rows, the reading stage took 154 of about 200 task seconds, and the whole job 2,578 s a GB. Each row searched its file path with a regular expression that backtracks.
Fix: The folder is cut from the path at its last two slashes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2610 -> 902 s, shuffle 5.61 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 3.30 GB, longest task 95 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 13534 -> 3694 s, shuffle 33.52 -> 33.52 GB, spill 20.86 -> 20.56 GB, read 20.79 -> 20.80 GB, longest task 172 -> 17 s, peak JVM execution memory of a task 1141 -> 1107 MB; with hot keys, at 1 GB of input CPU 2090 -> 855 s, shuffle 5.57 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.23 GB, longest task 74 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -22,7 +22,7 @@ RECORD = "_merged_files"
 
 
 def _folder(path: Column) -> Column:
-    return F.regexp_extract(path, r"([^/]*)/[^/]*$", 1)
+    return F.substring_index(F.substring_index(path, "/", -2), "/", 1)
 
 
 def file_counts(spark: SparkSession, path: str) -> DataFrame:

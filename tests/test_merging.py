@@ -4,10 +4,11 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from granary.quality.repair import create_file_table
 from granary.sources.files import read_source
-from granary.sources.merging import file_counts, merge_record, merge_table, table_location
+from granary.sources.merging import _folder, file_counts, merge_record, merge_table, table_location
 
 
 def rows(df):
@@ -88,3 +89,11 @@ def test_no_task_writes_many_more_dates_than_others(spark, scratch):
     written = Counter(r.file.split("-")[1] for r in files)
     assert len(files) == days and max(written.values()) <= 6
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_the_folder_of_a_row_takes_no_pattern_search(spark):
+    # It is worked out for every row that a merge reads.
+    paths = [("file:/lake/orders/day=1/part-0.parquet",), ("hdfs://lake:9000/a b/day=x y/part.parquet",)]
+    folders = spark.createDataFrame(paths, "path string").select(_folder(F.col("path")))
+    assert [r[0] for r in folders.collect()] == ["day=1", "day=x y"]
+    assert "regexp" not in folders._jdf.queryExecution().optimizedPlan().toString()
