orders_file_merge: keep rows whose partition folder has an encoded name

Symptom: Merging a table lost the rows of partition values such as 'a b', '50%' or 'x:y'.
Evidence: A table of 22 rows with such values had 6 after the merge. Rows name their folder with special characters encoded, the file listing does not, and the two were joined.
Fix: The listing also gives each folder's encoded name, and rows are joined on that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2610 -> 902 s, shuffle 5.61 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 3.30 GB, longest task 95 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 13534 -> 3694 s, shuffle 33.52 -> 33.52 GB, spill 20.86 -> 20.56 GB, read 20.79 -> 20.80 GB, longest task 172 -> 17 s, peak JVM execution memory of a task 1141 -> 1107 MB; with hot keys, at 1 GB of input CPU 2090 -> 855 s, shuffle 5.57 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.23 GB, longest task 74 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -26,12 +26,14 @@ def _folder(path: Column) -> Column:
 
 
 def file_counts(spark: SparkSession, path: str) -> DataFrame:
-    """``(folder, files, bytes)`` per partition folder of the Parquet table at
-    ``path``, from the file listing alone."""
+    """``(folder, files, bytes, address)`` per partition folder of the Parquet
+    table at ``path``, from the file listing alone.  ``address`` is the folder's
+    name as the rows read from it give it, with special characters encoded."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.parquet").load(path))
     return (files.groupBy(_folder(F.col("path")).alias("folder"))
-                 .agg(F.count("*").alias("files"), F.sum("length").alias("bytes")))
+                 .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"),
+                      F.min(_folder(F.col("_metadata.file_path"))).alias("address")))
 
 
 def table_location(spark: SparkSession, table: str) -> str:
@@ -87,7 +89,7 @@ def merge_table(spark: SparkSession, table: str, partition_by: str, staging_root
     # is the same when a lost task runs again.
     placed = rows.select("*", _folder(F.col("_metadata.file_path")).alias("_folder"),
                          F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place"))
-    parts = before.select(F.col("folder").alias("_folder"), F.col("wanted").alias("_wanted"), F.floor(start / lot).alias("_first"))
+    parts = before.select(F.col("address").alias("_folder"), F.col("wanted").alias("_wanted"), F.floor(start / lot).alias("_first"))
     task = F.col("_first") + F.pmod("_place", "_wanted")
     (placed.join(parts, "_folder").repartitionById(tasks, task.cast("int")).select(columns)
            .write.partitionBy(partition_by).mode("append").parquet(new))

@@ -97,3 +97,16 @@ def test_the_folder_of_a_row_takes_no_pattern_search(spark):
     folders = spark.createDataFrame(paths, "path string").select(_folder(F.col("path")))
     assert [r[0] for r in folders.collect()] == ["day=1", "day=x y"]
     assert "regexp" not in folders._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_values_that_folder_names_encode_keep_their_rows(spark, scratch):
+    values = ["a b", "50%", "x:y", "a/b", "\u00e9#?", "p=q", "a+b", "two\nlines", "", None]
+    named = spark.createDataFrame([(i, v) for i, v in enumerate(values * 2)], "id int, name string")
+    named.repartition(3).write.partitionBy("name").parquet(f"{scratch}/named")
+    table = "named_" + scratch.rsplit("-", 1)[1].lower()
+    create_file_table(spark, table, f"{scratch}/named")
+    before = rows(spark.table(table))
+    assert merge_table(spark, table, "name", f"{scratch}/merged")
+    assert rows(spark.table(table)) == before and len(before) == 20
+    assert not merge_table(spark, table, "name", f"{scratch}/merged")
+    spark.sql(f"DROP TABLE {table}")
